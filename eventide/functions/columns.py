@@ -35,9 +35,18 @@ def blank_to_null(c: str | Column) -> Column:
     return F.when(not_blank(c), c)
 
 
+# Characters removed by ``strip_ws``: space, tab, line feed, carriage return, form feed, vertical tab.
+WHITESPACE = " \t\n\r\f\u000b"
+
+
+def strip_ws(c: str | Column) -> Column:
+    """Remove white space from both ends (``trim`` alone removes only spaces)."""
+    return F.btrim(col(c), F.lit(WHITESPACE))
+
+
 def norm_action(c: str | Column = "action") -> Column:
-    """Action names are compared trimmed and lower-cased."""
-    return F.lower(F.trim(col(c)))
+    """Action names are compared with white space trimmed and lower-cased."""
+    return F.lower(strip_ws(c))
 
 
 def epoch_seconds(ts: str | Column) -> Column:
