@@ -107,4 +107,4 @@ def first_seen(df: DataFrame, keys: Sequence[str], value: Column, order: Sequenc
 
 def minute_slice(ts: str | Column, minutes: int = 1) -> Column:
     """Slice number of a timestamp: whole ``minutes`` since the epoch (monotone in time)."""
-    return F.floor(F.unix_seconds(col(ts)) / F.lit(60 * minutes))
+    return F.coalesce(F.floor(F.unix_seconds(col(ts)) / F.lit(60 * minutes)), F.lit(0).cast("long"))
