@@ -53,17 +53,21 @@ def _null_free(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]
 
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-            aggs: dict[str, tuple[str, Column]], slice_by: Column | None = None) -> DataFrame:
+            aggs: dict[str, tuple[str, Column]], slice_by: Column | None = None,
+            exclusive: bool = False) -> DataFrame:
     """Append running aggregates over ``W`` to every row.
 
     ``aggs`` maps an output name to ``(kind, expr)`` with kind ``sum``, ``count``,
     ``max`` or ``min``. ``slice_by`` must be non-decreasing along ``order``
     within a key; when given, the two-level plan above is used. A sum of no
-    values is 0; a max or min of no values is null.
+    values is 0; a max or min of no values is null. With ``exclusive`` the
+    current row is left out (statistics of strictly earlier rows). ``keys`` may
+    be empty for one running value over the whole input.
     """
     order_cols = [col(o) for o in order]
+    end = -1 if exclusive else Window.currentRow
     if slice_by is None:
-        w = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        w = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
         out = df
         for name, (kind, expr) in aggs.items():
             v = _COMBINE[kind](expr).over(w)
@@ -72,7 +76,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
 
     d, sk = _null_free(df.withColumn("_slice", slice_by), keys)
     part = sk + ["_slice"]
-    w = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
     local = d
     for name, (kind, expr) in aggs.items():
         local = local.withColumn(f"_l_{name}", _COMBINE[kind](expr).over(w))
