@@ -36,6 +36,8 @@ def _norm(v, json_cols: bool = False):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict(recursive=False))
     if isinstance(v, dict):
         return tuple(sorted((str(k), _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
@@ -43,7 +45,7 @@ def _norm(v, json_cols: bool = False):
             return tuple(sorted((str(k), _norm(x)) for k, x in v))
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
+        return _norm(v.asDict(recursive=False))
     if json_cols and isinstance(v, str):
         try:
             return json.dumps(json.loads(v), sort_keys=True)
