@@ -68,7 +68,7 @@ def board_changes(df: DataFrame, keys: Sequence[str], order: Sequence[str], scor
     entry from its rank down to the last place, with the new ranks;
     ``trigger_*`` columns identify the arrival.
     """
-    d = _sorted(df.select(*keys, *order, score, *payload), keys, order)
+    d = _sorted(df.select(*dict.fromkeys([*keys, *order, score, *payload])), keys, order)
     fields = [d.schema[k] for k in keys]
     trig = [T.StructField(f"trigger_{p}", d.schema[p].dataType, True) for p in payload]
     entry = [T.StructField(p, d.schema[p].dataType, True) for p in payload]

@@ -184,3 +184,132 @@ m AS (SELECT *, arg_max(struct_pack(id := log_id, u := uin, s := score),
               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS best FROM b)
 SELECT log_id, game_id, policy_id, best.id AS best_log_id, best.u AS best_uin, best.s AS best_score FROM m
 """
+
+
+def running_content(df: DataFrame, keys: list[str], value, sep: str, order=ORDER) -> DataFrame:
+    """Sorted distinct values of the key's rows so far, joined with ``sep`` ('' when none)."""
+    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.array_join(F.array_sort(F.collect_set(value).over(w)), sep)
+
+
+def anchored_action_content(spark: SparkSession, base_dir: str, ttl: int = 3600) -> DataFrame:
+    """Per player and game in anchored one-hour periods: running row count and sorted set of actions so far."""
+    from eventide.operators.scan import anchored_periods
+    a = actions(spark, base_dir, ["log_id", "game_id", "uin", "event_time", "action"]).where(F.col("uin").isNotNull())
+    p = anchored_periods(a, ["game_id", "uin"], "event_time", ORDER, ttl)
+    keys = ["game_id", "uin", "period_start"]
+    w = Window.partitionBy(*keys).orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return p.select("log_id", "game_id", "uin", "period_start", F.count(F.lit(1)).over(w).alias("row_cnt"),
+                    running_content(p, keys, norm_action("action"), ",").alias("actions"))
+
+
+def _anchored_sql(keys: str, ts: str, ttl: int, where: str) -> str:
+    return f"""
+WITH RECURSIVE a AS (SELECT * FROM {ACTIONS} WHERE {where}),
+f AS (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {ts}, log_id) AS rn FROM a),
+r AS (SELECT {keys}, rn, {ts} AS anchor FROM f WHERE rn = 1
+      UNION ALL
+      SELECT f.{keys.replace(', ', ', f.')}, f.rn,
+             CASE WHEN f.{ts} >= r.anchor + INTERVAL {ttl} SECOND THEN f.{ts} ELSE r.anchor END
+      FROM r JOIN f ON {' AND '.join(f'f.{k} = r.{k}' for k in keys.split(', '))} AND f.rn = r.rn + 1),
+p AS (SELECT f.*, r.anchor AS period_start FROM f JOIN r USING ({keys}, rn))
+"""
+
+
+ANCHORED_ACTION_CONTENT_SQL = _anchored_sql("game_id, uin", "event_time", 3600, "uin IS NOT NULL") + f"""
+SELECT log_id, game_id, uin, period_start, count(*) OVER w AS row_cnt,
+       array_to_string(list_sort(list_distinct(list(lower(trim(action, ' ' || chr(9) || chr(10) || chr(13) || chr(12)
+       || chr(11)))) OVER w)), ',') AS actions
+FROM p WINDOW w AS (PARTITION BY game_id, uin, period_start ORDER BY event_time, log_id
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+
+def throttle_anchored_last(spark: SparkSession, base_dir: str, ttl: int = 60) -> DataFrame:
+    """Per player and game: the first arrival arms a one-minute timer; the latest arrival by then is emitted."""
+    from eventide.operators.scan import anchored_periods
+    a = actions(spark, base_dir, ["log_id", "game_id", "uin", "recv_time", "action"]).where(F.col("uin").isNotNull())
+    p = anchored_periods(a, ["game_id", "uin"], "recv_time", ["recv_time", "log_id"], ttl)
+    g = p.groupBy("game_id", "uin", "period_start").agg(
+        F.max_by(F.struct("log_id", "action"), F.struct("recv_time", "log_id")).alias("_l"))
+    return g.select("game_id", "uin", "period_start", F.col("_l.log_id").alias("log_id"),
+                    F.col("_l.action").alias("action"))
+
+
+THROTTLE_ANCHORED_LAST_SQL = _anchored_sql("game_id, uin", "recv_time", 60, "uin IS NOT NULL") + """
+SELECT game_id, uin, period_start, arg_max(log_id, (recv_time, log_id)) AS log_id,
+       arg_max(action, (recv_time, log_id)) AS action FROM p GROUP BY 1, 2, 3
+"""
+
+
+def daily_login_ip_content(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per player, game and local day: running login count and the sorted distinct IPs used so far."""
+    a = actions(spark, base_dir, ["log_id", "game_id", "uin", "event_time", "action", "client_ip"])
+    a = a.where(F.col("uin").isNotNull() & (norm_action("action") == "login")).withColumn("day", local_day("event_time"))
+    keys = ["game_id", "uin", "day"]
+    w = Window.partitionBy(*keys).orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return a.select("log_id", "game_id", "uin", "day", F.count(F.lit(1)).over(w).alias("login_cnt"),
+                    running_content(a, keys, blank_to_null("client_ip"), "+").alias("ips"))
+
+
+DAILY_LOGIN_IP_CONTENT_SQL = f"""
+WITH a AS (SELECT *, {sql_local_day('event_time')} AS day FROM {ACTIONS}
+           WHERE uin IS NOT NULL AND lower(trim(action, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) = 'login')
+SELECT log_id, game_id, uin, day, count(*) OVER w AS login_cnt,
+  array_to_string(list_sort(list_distinct(list(CASE WHEN NOT {blank('client_ip')} THEN client_ip END) OVER w)), '+') AS ips
+FROM a WINDOW w AS (PARTITION BY game_id, uin, day ORDER BY event_time, log_id
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+
+def running_tag_union(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per player, game and local day: the running union of profile tags and its size."""
+    from eventide.functions.columns import strip_ws
+    a = actions(spark, base_dir, ["log_id", "game_id", "uin", "event_time", "tags"]).where(F.col("uin").isNotNull())
+    a = a.withColumn("day", local_day("event_time"))
+    toks = F.filter(F.transform(F.split("tags", ",", -1), lambda t: strip_ws(t)), lambda t: t != "")
+    a = a.withColumn("_toks", F.coalesce(toks, F.array().cast("array<string>")))
+    w = Window.partitionBy("game_id", "uin", "day").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding,
+                                                                               Window.currentRow)
+    union = F.array_sort(F.array_distinct(F.flatten(F.collect_list("_toks").over(w))))
+    return a.select("log_id", "game_id", "uin", "day", F.array_join(union, ",").alias("tag_set"),
+                    F.size(union).cast("long").alias("tag_cnt"))
+
+
+RUNNING_TAG_UNION_SQL = f"""
+WITH a AS (SELECT log_id, game_id, uin, event_time, {sql_local_day('event_time')} AS day,
+                  coalesce(list_filter(list_transform(string_split(tags, ','),
+                           lambda t: trim(t, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))),
+                           lambda t: t <> ''), []) AS toks
+           FROM {ACTIONS} WHERE uin IS NOT NULL),
+x AS (SELECT log_id, game_id, uin, day,
+        list_sort(list_distinct(flatten(list(toks) OVER (PARTITION BY game_id, uin, day ORDER BY event_time, log_id
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)))) AS s FROM a)
+SELECT log_id, game_id, uin, day, array_to_string(s, ',') AS tag_set, CAST(len(s) AS BIGINT) AS tag_cnt FROM x
+"""
+
+
+def recent_distinct_ips(spark: SparkSession, base_dir: str, capacity: int = 6) -> DataFrame:
+    """After each action of a known player, the player's last ``capacity`` distinct IPs, oldest first."""
+    from eventide.operators.scan import recent_distinct
+    a = actions(spark, base_dir, ["log_id", "uin", "event_time", "client_ip"]).where(F.col("uin").isNotNull())
+    a = a.withColumn("ip", blank_to_null("client_ip"))
+    out = recent_distinct(a, ["uin"], ORDER, "ip", capacity, "ips", ["log_id"])
+    return out.select("log_id", "uin", "ips")
+
+
+def rows_frame_avg_score(spark: SparkSession, base_dir: str, preceding: int = 9) -> DataFrame:
+    """Count, sum and average of scores over each battle and the ``preceding`` battles before it, per game and policy."""
+    b = battles(spark, base_dir, ["game_id", "policy_id", "event_time"])
+    w = Window.partitionBy("game_id", "policy_id").orderBy(*ORDER).rowsBetween(-preceding, Window.currentRow)
+    cnt, total = F.count(F.lit(1)).over(w), F.sum("score").over(w)
+    return b.select("log_id", "game_id", "policy_id", cnt.alias("frame_cnt"), total.alias("score_sum"),
+                    (total.cast("double") / cnt).alias("avg_score"))
+
+
+ROWS_FRAME_AVG_SCORE_SQL = f"""
+SELECT log_id, game_id, policy_id, count(*) OVER w AS frame_cnt, CAST(sum(score) OVER w AS BIGINT) AS score_sum,
+       CAST(sum(score) OVER w AS DOUBLE) / count(*) OVER w AS avg_score
+FROM {BATTLES_SQL} WINDOW w AS (PARTITION BY game_id, policy_id ORDER BY event_time, log_id
+                               ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+"""
