@@ -153,3 +153,12 @@ def invalid_line_count(parsed: DataFrame) -> DataFrame:
 AD_CLICKS_BY_PROVINCE_SQL = AD_VALID_SQL + """
 SELECT pr AS province, CAST(a AS BIGINT) AS ad_id, count(*) AS clicks FROM v WHERE valid GROUP BY 1, 2
 """
+
+
+def ad_clicks_from_dialect(spark: SparkSession, path: str, sep: str = ";", line_sep: str = "\u0001",
+                           comment: str = "#") -> DataFrame:
+    """Ad clicks from delimited files with a custom field and record separator, a header and comment records."""
+    from eventide.sources.files import CORRUPT, scan_csv_dialect
+    raw = scan_csv_dialect(spark, path, AD_CLICK_FIELDS, sep, line_sep, header=True, comment=comment)
+    fields = F.when(F.col(CORRUPT).isNull(), F.array(*AD_CLICK_FIELDS)).otherwise(F.array())
+    return raw.select(*parse_ad_fields(fields))

@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``name`` stored as ``<base_dir>/<name>.parquet``."""
+    """Read one Parquet table ``name`` stored as ``<base_dir>/<name>.parquet``.
+
+    Wall-clock text and parsing in the jobs assume the UTC session zone, so it
+    is pinned here (timestamps themselves are instants and do not change).
+    """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
 
 
