@@ -96,7 +96,7 @@ def battles(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame
     return a.where((norm_action("action") == "battle_end") & F.col("score").isNotNull())
 
 
-BATTLES_SQL = f"(SELECT * FROM {ACTIONS} WHERE {norm('action')} = 'battle_end' AND score IS NOT NULL)"
+BATTLE_ROWS_SQL = f"(SELECT * FROM {ACTIONS} WHERE {norm('action')} = 'battle_end' AND score IS NOT NULL)"
 
 
 def game_avg_score(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def game_avg_score(spark: SparkSession, base_dir: str) -> DataFrame:
 GAME_AVG_SCORE_SQL = f"""
 SELECT game_id, count(*) AS battles, CAST(sum(score) AS BIGINT) AS score_sum,
        CAST(sum(score) AS DOUBLE) / count(*) AS avg_score
-FROM {BATTLES_SQL} GROUP BY game_id
+FROM {BATTLE_ROWS_SQL} GROUP BY game_id
 """
 
 
@@ -160,7 +160,7 @@ def game_top2_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 GAME_TOP2_SCORES_SQL = f"""
 SELECT game_id, rank, score FROM (
   SELECT game_id, score, CAST(row_number() OVER (PARTITION BY game_id ORDER BY score DESC) AS INTEGER) AS rank
-  FROM {BATTLES_SQL}) WHERE rank <= 2
+  FROM {BATTLE_ROWS_SQL}) WHERE rank <= 2
 """
 
 

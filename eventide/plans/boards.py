@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventide.functions.columns import local_day, norm_action
 from eventide.operators.rank import top_n
 from eventide.operators.scan import board_changes
-from eventide.plans.aggregates import BATTLES_SQL, battles
+from eventide.plans.aggregates import BATTLE_ROWS_SQL, battles
 from eventide.plans.sqlparts import ACTIONS, local_day as sql_local_day, norm
 from eventide.sources.tables import actions
 
@@ -35,7 +35,7 @@ POLICY_DAILY_LEADERBOARD_SQL = f"""
 SELECT game_id, policy_id, day, rank, log_id, uin, score FROM (
   SELECT *, {sql_local_day('event_time')} AS day, CAST(row_number() OVER (PARTITION BY game_id, policy_id,
          {sql_local_day('event_time')} ORDER BY score DESC, event_time DESC, log_id DESC) AS INTEGER) AS rank
-  FROM {BATTLES_SQL}) WHERE rank <= 5
+  FROM {BATTLE_ROWS_SQL}) WHERE rank <= 5
 """
 
 
@@ -50,7 +50,7 @@ def policy_leaderboard_distinct_scores(spark: SparkSession, base_dir: str, n: in
 
 
 POLICY_LEADERBOARD_DISTINCT_SCORES_SQL = f"""
-WITH b AS (SELECT *, {sql_local_day('event_time')} AS day FROM {BATTLES_SQL}),
+WITH b AS (SELECT *, {sql_local_day('event_time')} AS day FROM {BATTLE_ROWS_SQL}),
 h AS (SELECT game_id, policy_id, day, score, arg_max(log_id, (event_time, log_id)) AS log_id,
              arg_max(uin, (event_time, log_id)) AS uin FROM b GROUP BY 1, 2, 3, 4),
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY game_id, policy_id, day ORDER BY score DESC) AS INTEGER) AS rank

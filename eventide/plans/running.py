@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.columns import blank_to_null, local_day, norm_action, not_blank
 from eventide.operators.running import first_seen, minute_slice, running
-from eventide.plans.aggregates import BATTLES_SQL, battles
+from eventide.plans.aggregates import BATTLE_ROWS_SQL, battles
 from eventide.plans.sqlparts import ACTIONS, blank, local_day as sql_local_day
 from eventide.sources.tables import actions
 
@@ -161,7 +161,7 @@ RUNNING_MAX_SCORE_SQL = f"""
 SELECT log_id, game_id, policy_id, event_time,
   max(score) OVER (PARTITION BY game_id, policy_id ORDER BY event_time, log_id
                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS max_score
-FROM {BATTLES_SQL}
+FROM {BATTLE_ROWS_SQL}
 """
 
 
@@ -177,7 +177,7 @@ def running_best_row(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 RUNNING_BEST_ROW_SQL = f"""
-WITH b AS {BATTLES_SQL},
+WITH b AS {BATTLE_ROWS_SQL},
 m AS (SELECT *, arg_max(struct_pack(id := log_id, u := uin, s := score),
                         struct_pack(s := score, t := -epoch_us(event_time), l := -log_id))
         OVER (PARTITION BY game_id, policy_id ORDER BY event_time, log_id
@@ -310,6 +310,6 @@ def rows_frame_avg_score(spark: SparkSession, base_dir: str, preceding: int = 9)
 ROWS_FRAME_AVG_SCORE_SQL = f"""
 SELECT log_id, game_id, policy_id, count(*) OVER w AS frame_cnt, CAST(sum(score) OVER w AS BIGINT) AS score_sum,
        CAST(sum(score) OVER w AS DOUBLE) / count(*) OVER w AS avg_score
-FROM {BATTLES_SQL} WINDOW w AS (PARTITION BY game_id, policy_id ORDER BY event_time, log_id
+FROM {BATTLE_ROWS_SQL} WINDOW w AS (PARTITION BY game_id, policy_id ORDER BY event_time, log_id
                                ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
 """
