@@ -54,7 +54,7 @@ def _null_free(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
             aggs: dict[str, tuple[str, Column]], slice_by: Column | None = None,
-            exclusive: bool = False) -> DataFrame:
+            exclusive: bool = False, drop_copies: bool = False) -> DataFrame:
     """Append running aggregates over ``W`` to every row.
 
     ``aggs`` maps an output name to ``(kind, expr)`` with kind ``sum``, ``count``,
@@ -63,12 +63,16 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     values is 0; a max or min of no values is null. With ``exclusive`` the
     current row is left out (statistics of strictly earlier rows). ``keys`` may
     be empty for one running value over the whole input.
+
+    ``drop_copies`` removes exact duplicate rows after the rows are
+    hash-partitioned by (key, slice): copies agree on every column, so they
+    meet in one partition and the de-duplication needs no shuffle of its own.
     """
     order_cols = [col(o) for o in order]
     end = -1 if exclusive else Window.currentRow
     if slice_by is None:
         w = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
-        out = df
+        out = df.repartition(*keys).distinct() if drop_copies and keys else df.distinct() if drop_copies else df
         for name, (kind, expr) in aggs.items():
             v = _COMBINE[kind](expr).over(w)
             out = out.withColumn(name, F.coalesce(v, F.lit(0)) if kind in ("sum", "count") else v)
@@ -76,6 +80,8 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
 
     d, sk = _null_free(df.withColumn("_slice", slice_by), keys)
     part = sk + ["_slice"]
+    if drop_copies:
+        d = d.repartition(*part).distinct()
     w = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
     local = d
     for name, (kind, expr) in aggs.items():
@@ -103,10 +109,12 @@ def first_seen(df: DataFrame, keys: Sequence[str], value: Column, order: Sequenc
                flag: str) -> DataFrame:
     """Flag the first row of each (keys, value) in ``order``; rows whose value is null get ``False``.
 
-    Summing the flag over ``W`` gives an exact running distinct count.
+    Summing the flag over ``W`` gives an exact running distinct count. Exact
+    copies of a row tie in ``order`` and are all flagged alike, so copies may be
+    removed before or after this step.
     """
     w = Window.partitionBy(*keys, value).orderBy(*[col(o) for o in order])
-    return df.withColumn(flag, value.isNotNull() & (F.row_number().over(w) == 1))
+    return df.withColumn(flag, value.isNotNull() & (F.rank().over(w) == 1))
 
 
 def minute_slice(ts: str | Column, minutes: int = 1) -> Column:

@@ -89,10 +89,10 @@ FROM {ACTIONS} WHERE uin IS NOT NULL GROUP BY uin
 """
 
 
-def battles(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
-    """Finished battles with a score (``-1`` included), one row per record."""
+def battles(spark: SparkSession, base_dir: str, columns: list[str], dedup: bool = True) -> DataFrame:
+    """Finished battles with a score (``-1`` included), one row per record (copies kept if not ``dedup``)."""
     cols = list(dict.fromkeys(["log_id", "action", "score"] + columns))
-    a = actions(spark, base_dir, cols)
+    a = actions(spark, base_dir, cols, dedup=dedup)
     return a.where((norm_action("action") == "battle_end") & F.col("score").isNotNull())
 
 

@@ -22,13 +22,13 @@ ORDER = ["event_time", "log_id"]
 
 def policy_running_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running row count and score / amount sums per game, policy and local day."""
-    a = actions(spark, base_dir, ["log_id", "game_id", "policy_id", "event_time", "score", "amount"])
+    a = actions(spark, base_dir, ["log_id", "game_id", "policy_id", "event_time", "score", "amount"], dedup=False)
     a = a.withColumn("day", local_day("event_time"))
     out = running(a, ["game_id", "policy_id", "day"], ORDER, {
         "row_cnt": ("count", F.lit(1)),
         "score_sum": ("sum", F.col("score")),
         "amount_sum": ("sum", F.col("amount")),
-    }, slice_by=minute_slice("event_time"))
+    }, slice_by=minute_slice("event_time"), drop_copies=True)
     return out.select("log_id", "game_id", "policy_id", "day", "row_cnt",
                       F.col("score_sum").cast("long").alias("score_sum"),
                       F.col("amount_sum").cast("long").alias("amount_sum"))
@@ -51,12 +51,12 @@ def _distinct_running(a: DataFrame, keys: list[str], values: dict[str, "F.Column
     for name, value in values.items():
         a = first_seen(a, keys, value, ORDER, f"_f_{name}")
         flags[name] = ("sum", F.col(f"_f_{name}").cast("long"))
-    return running(a, keys, ORDER, flags, slice_by=minute_slice("event_time"))
+    return running(a, keys, ORDER, flags, slice_by=minute_slice("event_time"), drop_copies=True)
 
 
 def game_running_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running exact distinct players, IPs and devices per game and local day (blanks not counted)."""
-    a = actions(spark, base_dir, ["log_id", "game_id", "event_time", "uin", "client_ip", "device_id"])
+    a = actions(spark, base_dir, ["log_id", "game_id", "event_time", "uin", "client_ip", "device_id"], dedup=False)
     a = a.withColumn("day", local_day("event_time"))
     out = _distinct_running(a, ["game_id", "day"], {
         "uin_cnt": F.col("uin"),
@@ -106,7 +106,7 @@ def game_running_distinct_approx(spark: SparkSession, base_dir: str, rsd: float
 
 def hot_game_running_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running distinct account aliases per game and local day, spread over minute slices."""
-    a = actions(spark, base_dir, ["log_id", "game_id", "event_time", "open_id"])
+    a = actions(spark, base_dir, ["log_id", "game_id", "event_time", "open_id"], dedup=False)
     a = a.withColumn("day", local_day("event_time"))
     out = _distinct_running(a, ["game_id", "day"], {"open_id_cnt": blank_to_null("open_id")})
     return out.select("log_id", "game_id", "day", "open_id_cnt")
@@ -124,14 +124,14 @@ SELECT log_id, game_id, day, CAST(sum(fo) OVER (PARTITION BY game_id, day ORDER
 
 def cohort_running_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running distinct players per game and day, and how many had a channel or device at first sight."""
-    a = actions(spark, base_dir, ["log_id", "game_id", "event_time", "uin", "channel", "device_id"])
+    a = actions(spark, base_dir, ["log_id", "game_id", "event_time", "uin", "channel", "device_id"], dedup=False)
     a = a.withColumn("day", local_day("event_time"))
     a = first_seen(a, ["game_id", "day"], F.col("uin"), ORDER, "_first")
     out = running(a, ["game_id", "day"], ORDER, {
         "users": ("sum", F.col("_first").cast("long")),
         "with_channel": ("sum", (F.col("_first") & not_blank("channel")).cast("long")),
         "with_device": ("sum", (F.col("_first") & not_blank("device_id")).cast("long")),
-    }, slice_by=minute_slice("event_time"))
+    }, slice_by=minute_slice("event_time"), drop_copies=True)
     return out.select("log_id", "game_id", "day", "users", "with_channel", "with_device")
 
 
@@ -151,9 +151,9 @@ FROM f WINDOW w AS (PARTITION BY game_id, day ORDER BY event_time, log_id
 
 def running_max_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Highest battle score so far per game and policy (never expires)."""
-    b = battles(spark, base_dir, ["game_id", "policy_id", "event_time"])
+    b = battles(spark, base_dir, ["game_id", "policy_id", "event_time"], dedup=False)
     out = running(b, ["game_id", "policy_id"], ORDER, {"max_score": ("max", F.col("score"))},
-                  slice_by=minute_slice("event_time", 60))
+                  slice_by=minute_slice("event_time", 60), drop_copies=True)
     return out.select("log_id", "game_id", "policy_id", "event_time", "max_score")
 
 
@@ -167,11 +167,11 @@ FROM {BATTLE_ROWS_SQL}
 
 def running_best_row(spark: SparkSession, base_dir: str) -> DataFrame:
     """The row holding the best score so far per game and policy; ties keep the earliest row."""
-    b = battles(spark, base_dir, ["game_id", "policy_id", "event_time", "uin"])
+    b = battles(spark, base_dir, ["game_id", "policy_id", "event_time", "uin"], dedup=False)
     best = F.struct(F.col("score").alias("s"), (-F.unix_micros("event_time")).alias("t"),
                     (-F.col("log_id")).alias("l"), F.col("log_id").alias("id"), F.col("uin").alias("u"))
     out = running(b, ["game_id", "policy_id"], ORDER, {"best": ("max", best)},
-                  slice_by=minute_slice("event_time", 60))
+                  slice_by=minute_slice("event_time", 60), drop_copies=True)
     return out.select("log_id", "game_id", "policy_id", F.col("best.id").alias("best_log_id"),
                       F.col("best.u").alias("best_uin"), F.col("best.s").alias("best_score"))
 

@@ -91,11 +91,12 @@ SELECT game_id, time_bucket(INTERVAL 1 HOUR, recv_time AT TIME ZONE 'UTC') AS wi
 
 def window_running_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per row: count and distinct players so far in its game's ten-minute window."""
-    a = actions(spark, base_dir, ["log_id", "game_id", "event_time", "uin"])
+    a = actions(spark, base_dir, ["log_id", "game_id", "event_time", "uin"], dedup=False)
     a = a.withColumn("window_start", bucket_start("event_time", 600))
     a = first_seen(a, ["game_id", "window_start"], F.col("uin"), ORDER, "_f")
     out = running(a, ["game_id", "window_start"], ORDER, {
-        "row_cnt": ("count", F.lit(1)), "user_cnt": ("sum", F.col("_f").cast("long"))})
+        "row_cnt": ("count", F.lit(1)), "user_cnt": ("sum", F.col("_f").cast("long"))},
+        slice_by=F.floor(F.unix_seconds("event_time") / F.lit(60)).cast("long"), drop_copies=True)
     return out.select("log_id", "game_id", "window_start", "row_cnt", "user_cnt")
 
 
@@ -112,10 +113,11 @@ FROM f WINDOW w AS (PARTITION BY game_id, window_start ORDER BY event_time, log_
 
 def window_hop_running_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per row and per sliding window holding it (1 h long, every 10 min): distinct players so far."""
-    a = actions(spark, base_dir, ["log_id", "game_id", "event_time", "uin"])
+    a = actions(spark, base_dir, ["log_id", "game_id", "event_time", "uin"], dedup=False)
     a = a.withColumn("w", F.window("event_time", "1 hour", "10 minutes")).withColumn("window_start", F.col("w.start"))
-    a = first_seen(a, ["game_id", "window_start"], F.col("uin"), ORDER, "_f")
-    out = running(a, ["game_id", "window_start"], ORDER, {"user_cnt": ("sum", F.col("_f").cast("long"))})
+    a = first_seen(a.drop("w"), ["game_id", "window_start"], F.col("uin"), ORDER, "_f")
+    out = running(a, ["game_id", "window_start"], ORDER, {"user_cnt": ("sum", F.col("_f").cast("long"))},
+                  slice_by=F.floor(F.unix_seconds("event_time") / F.lit(60)).cast("long"), drop_copies=True)
     return out.select("log_id", "game_id", "window_start", "user_cnt")
 
 

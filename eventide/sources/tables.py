@@ -35,6 +35,13 @@ def unique_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return df.distinct()
 
 
-def actions(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """The action log with re-delivered copies removed (one row per ``log_id``)."""
-    return unique_rows(read_table(spark, base_dir, "action_log"), columns)
+def actions(spark: SparkSession, base_dir: str, columns: list[str] | None = None, dedup: bool = True) -> DataFrame:
+    """The action log with re-delivered copies removed (one row per ``log_id``).
+
+    With ``dedup=False`` copies are kept, for jobs that remove them later inside
+    a shuffle they need anyway (see ``running(drop_copies=True)``).
+    """
+    raw = read_table(spark, base_dir, "action_log")
+    if not dedup:
+        return raw.select(*columns) if columns else raw
+    return unique_rows(raw, columns)
