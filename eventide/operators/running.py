@@ -14,6 +14,9 @@ given:
    back on (key, slice).
 
 Sums, counts, maxima and ``max_by`` (as a maximum of a struct) combine this way.
+The second level costs one more read of the shuffled rows, so jobs use it for
+keys that span a day or more; keys already bounded to an hour or less (window
+keys) run as a single window pass.
 Distinct counts become sums of first-seen flags. The join back is an equi-join
 on non-null surrogate keys, so the big side keeps the partitioning produced by
 its own window and only the totals table moves.

@@ -49,22 +49,44 @@ FROM {ACTIONS} GROUP BY 1, 2, 3
 """
 
 
-def hourly_sliding_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct players per game over one-hour windows sliding by one minute.
-
-    Rows are first reduced to one per (game, player, minute), so the sixty-fold
-    window assignment multiplies distinct player-minutes, not raw rows.
+def sliding_distinct(df: DataFrame, key: str, ts: str, value: str, size_min: int, out: str) -> DataFrame:
+    """Distinct non-null ``value`` per ``key`` over windows of ``size_min`` minutes starting every minute.
+
+    A value active at minute m lies in the windows starting in
+    ``[m - size_min + 1, m]``. Each value's active minutes are merged into
+    islands (gaps of at most ``size_min`` minutes), an island adds +1 to its
+    first window and -1 after its last, and a running sum over the change
+    points gives the count. Work grows with distinct (key, value, minute) and
+    with the number of output windows, not with ``size_min`` times the rows.
+    Windows holding only rows with a null value are reported with count 0.
     """
-    a = actions(spark, base_dir, ["log_id", "game_id", "event_time", "uin"]).where(F.col("uin").isNotNull())
-    pm = a.select("game_id", "uin", bucket_start("event_time", 60).alias("m")).distinct()
-    w = pm.select("game_id", "uin", F.window("m", "1 hour", "1 minute").alias("w")).distinct()
-    g = w.groupBy("game_id", "w").agg(F.count(F.lit(1)).alias("users"))
-    win_rows = actions(spark, base_dir, ["log_id", "game_id", "event_time"])
-    all_w = (win_rows.select("game_id", bucket_start("event_time", 60).alias("m")).distinct()
-             .select("game_id", F.window("m", "1 hour", "1 minute").alias("w")).distinct())
-    out = all_w.join(g, ["game_id", "w"], "left")
-    return out.select("game_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      F.coalesce("users", F.lit(0).cast("long")).alias("users"))
+    m = F.floor(F.unix_seconds(ts) / F.lit(60)).cast("long")
+    pm = df.select(key, F.col(value).alias("_v"), m.alias("_m")).distinct()
+    # a null value still makes its windows exist: it joins the coverage count only
+    pm = pm.withColumn("_u", F.col("_v").isNotNull().cast("long"))
+    w = Window.partitionBy(key, "_v").orderBy("_m")
+    pm = pm.withColumn("_new", (F.lag("_m").over(w).isNull() | (F.col("_m") - F.lag("_m").over(w) > size_min))
+                       .cast("long"))
+    pm = pm.withColumn("_isl", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    isl = pm.groupBy(key, "_v", "_isl").agg(F.min("_m").alias("_a"), F.max("_m").alias("_b"), F.max("_u").alias("_u"))
+    ev = isl.select(key, (F.col("_a") - size_min + 1).alias("_s"), F.col("_u").alias("_du"), F.lit(1).alias("_dc"))
+    ev = ev.unionByName(isl.select(key, (F.col("_b") + 1).alias("_s"), (-F.col("_u")).alias("_du"),
+                                   F.lit(-1).alias("_dc")))
+    pts = ev.groupBy(key, "_s").agg(F.sum("_du").alias("_du"), F.sum("_dc").alias("_dc"))
+    wp = Window.partitionBy(key).orderBy("_s")
+    run = wp.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pts = pts.select(key, "_s", F.sum("_du").over(run).alias("_cu"), F.sum("_dc").over(run).alias("_cc"),
+                     F.lead("_s").over(wp).alias("_next"))
+    seg = pts.where(F.col("_cc") > 0)
+    wins = seg.select(key, F.explode(F.sequence("_s", F.col("_next") - 1)).alias("_w"), F.col("_cu").alias(out))
+    return wins.select(key, F.timestamp_seconds(F.col("_w") * 60).alias("window_start"),
+                       F.timestamp_seconds((F.col("_w") + size_min) * 60).alias("window_end"), out)
+
+
+def hourly_sliding_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct players per game over one-hour windows sliding by one minute."""
+    a = actions(spark, base_dir, ["game_id", "event_time", "uin"], dedup=False)
+    return sliding_distinct(a, "game_id", "event_time", "uin", 60, "users")
 
 
 HOURLY_SLIDING_ACTIVE_USERS_SQL = f"""
@@ -95,8 +117,7 @@ def window_running_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     a = a.withColumn("window_start", bucket_start("event_time", 600))
     a = first_seen(a, ["game_id", "window_start"], F.col("uin"), ORDER, "_f")
     out = running(a, ["game_id", "window_start"], ORDER, {
-        "row_cnt": ("count", F.lit(1)), "user_cnt": ("sum", F.col("_f").cast("long"))},
-        slice_by=F.floor(F.unix_seconds("event_time") / F.lit(60)).cast("long"), drop_copies=True)
+        "row_cnt": ("count", F.lit(1)), "user_cnt": ("sum", F.col("_f").cast("long"))}, drop_copies=True)
     return out.select("log_id", "game_id", "window_start", "row_cnt", "user_cnt")
 
 
@@ -112,12 +133,15 @@ FROM f WINDOW w AS (PARTITION BY game_id, window_start ORDER BY event_time, log_
 
 
 def window_hop_running_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per row and per sliding window holding it (1 h long, every 10 min): distinct players so far."""
-    a = actions(spark, base_dir, ["log_id", "game_id", "event_time", "uin"], dedup=False)
-    a = a.withColumn("w", F.window("event_time", "1 hour", "10 minutes")).withColumn("window_start", F.col("w.start"))
-    a = first_seen(a.drop("w"), ["game_id", "window_start"], F.col("uin"), ORDER, "_f")
-    out = running(a, ["game_id", "window_start"], ORDER, {"user_cnt": ("sum", F.col("_f").cast("long"))},
-                  slice_by=F.floor(F.unix_seconds("event_time") / F.lit(60)).cast("long"), drop_copies=True)
+    """Per row and per sliding window holding it (1 h long, every 10 min): distinct players so far.
+
+    Copies are removed before the six-fold window assignment, where it is cheapest.
+    """
+    a = actions(spark, base_dir, ["log_id", "game_id", "event_time", "uin"])
+    a = a.withColumn("window_start", F.window("event_time", "1 hour", "10 minutes").start)
+    a = first_seen(a, ["game_id", "window_start"], F.col("uin"), ORDER, "_f")
+    # the key is bounded to one hour of data, so one window pass is enough (no time slices)
+    out = running(a, ["game_id", "window_start"], ORDER, {"user_cnt": ("sum", F.col("_f").cast("long"))})
     return out.select("log_id", "game_id", "window_start", "user_cnt")
 
 
