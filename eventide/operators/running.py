@@ -123,3 +123,33 @@ def first_seen(df: DataFrame, keys: Sequence[str], value: Column, order: Sequenc
 def minute_slice(ts: str | Column, minutes: int = 1) -> Column:
     """Slice number of a timestamp: whole ``minutes`` since the epoch (monotone in time)."""
     return F.coalesce(F.floor(F.unix_seconds(col(ts)) / F.lit(60 * minutes)), F.lit(0).cast("long"))
+
+
+def running_sketch_estimates(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
+                             values: dict[str, Column], lg_k: int = 14, slice_by: Column | None = None) -> DataFrame:
+    """Running approximate distinct counts with fixed-size HLL sketches (Apache DataSketches).
+
+    Each sketch is bounded by ``2 ** lg_k`` registers whatever the number of
+    values, and small sets are kept exactly. With ``slice_by``, sketches run
+    within (key, slice) and are unioned with one sketch of all earlier slices,
+    joined back like the offsets of ``running``; null values are not counted.
+    """
+    order_cols = [col(o) for o in order]
+    if slice_by is None:
+        w = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.select("*", *[F.hll_sketch_estimate(F.hll_sketch_agg(v, lg_k).over(w)).cast("double").alias(n)
+                                for n, v in values.items()])
+    d, sk = _null_free(df.withColumn("_slice", slice_by), keys)
+    part = sk + ["_slice"]
+    w = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = d.select("*", *[F.hll_sketch_agg(v, lg_k).over(w).alias(f"_l_{n}") for n, v in values.items()])
+    totals = d.groupBy(*part).agg(*[F.hll_sketch_agg(v, lg_k).alias(f"_t_{n}") for n, v in values.items()])
+    prev = Window.partitionBy(*sk).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*part, *[F.hll_union_agg(f"_t_{n}").over(prev).alias(f"_o_{n}") for n in values])
+    j = local.join(offsets, part, "inner")
+    for n in values:
+        both = F.hll_union(F.col(f"_l_{n}"), F.col(f"_o_{n}"), True)
+        j = j.withColumn(n, F.hll_sketch_estimate(F.when(F.col(f"_o_{n}").isNull(), F.col(f"_l_{n}"))
+                                                  .otherwise(both)).cast("double"))
+    drop = ["_slice"] + sk + [c for c in j.columns if c.startswith(("_l_", "_o_"))]
+    return j.drop(*drop)

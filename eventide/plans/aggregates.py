@@ -37,11 +37,15 @@ FROM action_log GROUP BY game_id
 """
 
 
-def daily_distinct_users_approx(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct players per game and local day (fixed memory per group)."""
+def daily_distinct_users_approx(spark: SparkSession, base_dir: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct players per game and local day from fixed-size HLL sketches.
+
+    Sketches merge, so each map task builds partial sketches before the
+    shuffle; small sets are kept exactly, large ones within about 1% (``lg_k`` 14).
+    """
     a = read_table(spark, base_dir, "action_log").select("game_id", "uin", "event_time")
     return (a.groupBy("game_id", local_day("event_time").alias("day"))
-            .agg(F.approx_count_distinct("uin", rsd).cast("double").alias("users_est")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("uin", lg_k)).cast("double").alias("users_est")))
 
 
 def user_daily_action_list(spark: SparkSession, base_dir: str) -> DataFrame:

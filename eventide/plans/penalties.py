@@ -86,7 +86,8 @@ def penalty_complaint_running_rate(spark: SparkSession, base_dir: str) -> DataFr
     j = interval_join(c, p, ["game_id", "user_id"], F.col("c_ts"), F.col("ts"), 0, COMPLAINT_WINDOW)
     matched = j.select(p["game_id"], p["policy_id"], p["source"], p["user_id"], F.col("c_ts").alias("ts"),
                        F.lit("complaint").alias("kind")).distinct()
-    events = p.select(*RATE_KEY, "user_id", "ts", F.lit("penalty").alias("kind")).unionByName(matched)
+    # identical events (same player, key, time and kind) are one event: the counts are of distinct players
+    events = p.select(*RATE_KEY, "user_id", "ts", F.lit("penalty").alias("kind")).unionByName(matched).distinct()
     order = ["ts", "kind", "user_id"]
     events = first_seen(events.withColumn("_pu", F.when(F.col("kind") == "penalty", F.col("user_id"))),
                         RATE_KEY, F.col("_pu"), order, "_fp")

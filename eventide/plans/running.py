@@ -91,17 +91,15 @@ FROM f WINDOW w AS (PARTITION BY game_id, day ORDER BY event_time, log_id
 """
 
 
-def game_running_distinct_approx(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Running distinct estimates with HyperLogLog++ buffers (fixed memory per key) over ``W``."""
+def game_running_distinct_approx(spark: SparkSession, base_dir: str, lg_k: int = 14) -> DataFrame:
+    """Running distinct estimates with fixed-size HLL sketches per key, in two levels over minute slices."""
+    from eventide.operators.running import running_sketch_estimates
     a = actions(spark, base_dir, ["log_id", "game_id", "event_time", "uin", "client_ip", "device_id"])
     a = a.withColumn("day", local_day("event_time"))
-    w = Window.partitionBy("game_id", "day").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding,
-                                                                         Window.currentRow)
-    return a.select("log_id", "game_id", "day",
-                    F.approx_count_distinct("uin", rsd).over(w).cast("double").alias("uin_est"),
-                    F.approx_count_distinct(blank_to_null("client_ip"), rsd).over(w).cast("double").alias("ip_est"),
-                    F.approx_count_distinct(blank_to_null("device_id"), rsd).over(w).cast("double")
-                    .alias("device_est"))
+    out = running_sketch_estimates(a, ["game_id", "day"], ORDER, {
+        "uin_est": F.col("uin"), "ip_est": blank_to_null("client_ip"), "device_est": blank_to_null("device_id")},
+        lg_k=lg_k, slice_by=minute_slice("event_time", 10))
+    return out.select("log_id", "game_id", "day", "uin_est", "ip_est", "device_est")
 
 
 def hot_game_running_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
