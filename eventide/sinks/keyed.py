@@ -17,8 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 from eventide.operators.joins import latest_per_key
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def snapshot_ids(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the complete snapshots (``snapshot=<n>`` with a ``_SUCCESS`` marker) under ``root``, ascending."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(conf)
+    if not fs.exists(path):
+        return []
+    done = []
+    for st in fs.listStatus(path):
+        name = st.getPath().getName()
+        if name.startswith("snapshot=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            done.append(int(name.split("=", 1)[1]))
+    return sorted(done)
 
 
 class KeyedSnapshotTable:
@@ -26,18 +38,7 @@ class KeyedSnapshotTable:
         self.spark, self.root, self.key, self.order = spark, root, list(key), list(order)
 
     def _snapshots(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            return []
-        done = []
-        for st in fs.listStatus(path):
-            name = st.getPath().getName()
-            if name.startswith("snapshot=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                done.append(int(name.split("=", 1)[1]))
-        return sorted(done)
+        return snapshot_ids(self.spark, self.root)
 
     def read(self) -> DataFrame | None:
         snaps = self._snapshots()
