@@ -153,3 +153,34 @@ def running_sketch_estimates(df: DataFrame, keys: Sequence[str], order: Sequence
                                                   .otherwise(both)).cast("double"))
     drop = ["_slice"] + sk + [c for c in j.columns if c.startswith(("_l_", "_o_"))]
     return j.drop(*drop)
+
+
+def rows_frame(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], aggs: dict[str, tuple[str, Column]],
+               preceding: int, slice_by: Column | None = None, bucket_rows: int = 100_000) -> DataFrame:
+    """Aggregates over each row and the ``preceding`` rows before it in its key (a rows frame).
+
+    Without ``slice_by`` this is one window. With it, a key's rows are first
+    numbered in order by the two-level running count, then cut into buckets of
+    ``bucket_rows`` consecutive rows; each bucket also receives a copy of the
+    last ``preceding`` rows of the bucket before it, so every frame is complete
+    inside one bucket and a hot key is spread over ``rows / bucket_rows`` tasks.
+    """
+    order_cols = [col(o) for o in order]
+    if slice_by is None:
+        w = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(-preceding, Window.currentRow)
+        out = df
+        for name, (kind, expr) in aggs.items():
+            out = out.withColumn(name, _COMBINE[kind](expr).over(w))
+        return out
+    numbered = running(df, keys, order, {"_idx": ("count", F.lit(1))}, slice_by=slice_by)
+    numbered = numbered.withColumn("_bucket", F.floor((F.col("_idx") - 1) / F.lit(bucket_rows)))
+    own = numbered.withColumn("_own", F.lit(True))
+    pos_in_bucket = (F.col("_idx") - 1) - F.col("_bucket") * F.lit(bucket_rows)
+    halo = (numbered.where(pos_in_bucket >= F.lit(bucket_rows - preceding))
+            .withColumn("_bucket", F.col("_bucket") + 1).withColumn("_own", F.lit(False)))
+    both, sk = _null_free(own.unionByName(halo), keys)
+    w = Window.partitionBy(*sk, "_bucket").orderBy("_idx").rowsBetween(-preceding, Window.currentRow)
+    out = both
+    for name, (kind, expr) in aggs.items():
+        out = out.withColumn(name, _COMBINE[kind](expr).over(w))
+    return out.where(F.col("_own")).drop("_idx", "_bucket", "_own", *sk)

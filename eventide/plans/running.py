@@ -296,13 +296,16 @@ def recent_distinct_ips(spark: SparkSession, base_dir: str, capacity: int = 6) -
     return out.select("log_id", "uin", "ips")
 
 
-def rows_frame_avg_score(spark: SparkSession, base_dir: str, preceding: int = 9) -> DataFrame:
+def rows_frame_avg_score(spark: SparkSession, base_dir: str, preceding: int = 9, bucket_rows: int = 100_000
+                         ) -> DataFrame:
     """Count, sum and average of scores over each battle and the ``preceding`` battles before it, per game and policy."""
+    from eventide.operators.running import rows_frame
     b = battles(spark, base_dir, ["game_id", "policy_id", "event_time"])
-    w = Window.partitionBy("game_id", "policy_id").orderBy(*ORDER).rowsBetween(-preceding, Window.currentRow)
-    cnt, total = F.count(F.lit(1)).over(w), F.sum("score").over(w)
-    return b.select("log_id", "game_id", "policy_id", cnt.alias("frame_cnt"), total.alias("score_sum"),
-                    (total.cast("double") / cnt).alias("avg_score"))
+    out = rows_frame(b, ["game_id", "policy_id"], ORDER,
+                     {"frame_cnt": ("count", F.lit(1)), "score_sum": ("sum", F.col("score"))}, preceding,
+                     slice_by=minute_slice("event_time", 60), bucket_rows=bucket_rows)
+    return out.select("log_id", "game_id", "policy_id", "frame_cnt", "score_sum",
+                      (F.col("score_sum").cast("double") / F.col("frame_cnt")).alias("avg_score"))
 
 
 ROWS_FRAME_AVG_SCORE_SQL = f"""

@@ -127,3 +127,14 @@ def test_time_layouts(spark):
     got = [r[0] for r in df.select(F.date_format(parse_multi_layout(F.col("s")) + F.expr("INTERVAL 8 HOURS"),
                                                  "yyyy-MM-dd HH:mm:ss")).collect()]
     assert got == ["2024-01-31 00:00:00", None, None, "2024-03-06 19:49:31", "2024-03-08 16:18:08"]
+
+
+def test_rows_frame_buckets_match_one_window(spark):
+    from eventide.operators.running import rows_frame
+    rows = [(i, EPOCH + dt.timedelta(seconds=(i * 37) % 500), i % 7 - 2, "k" if i % 3 else None) for i in range(300)]
+    df = spark.createDataFrame(rows, "seq long, ts timestamp, v long, k string")
+    aggs = {"n": ("count", F.lit(1)), "s": ("sum", F.col("v"))}
+    one = rows_frame(df, ["k"], ["ts", "seq"], aggs, 9)
+    many = rows_frame(df, ["k"], ["ts", "seq"], aggs, 9, slice_by=F.floor(F.unix_seconds("ts") / 60),
+                      bucket_rows=13)
+    assert sorted(tuple(r) for r in one.collect()) == sorted(tuple(r) for r in many.collect())
