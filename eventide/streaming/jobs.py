@@ -74,3 +74,46 @@ def read_archive(spark: SparkSession, target_dir: str) -> DataFrame:
             .schema("partition int, offset bigint, user_id string, event_type string, product_id string, "
                     "event_time timestamp, dt string, h string, m string")
             .parquet(target_dir))
+
+
+def early_hourly_distinct(spark: SparkSession, source_dir: str, schema: T.StructType, key: str, ts: str,
+                          value: str, sink, checkpoint_dir: str, max_files_per_trigger: int = 1) -> None:
+    """Distinct ``value`` per (key, one-hour window of ``ts``), published in ``update`` mode after every batch.
+
+    Each micro-batch emits the windows it changed with their count so far, so
+    counts appear before a window closes and only grow. The state of open
+    windows is a set of values per (key, window) in the state store. ``sink``
+    receives ``(batch_frame, batch_id)`` with columns key, window_start, count.
+    """
+    s = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
+    agg = (s.groupBy(key, F.window(ts, "1 hour").start.alias("window_start"))
+           .agg(F.size(F.collect_set(value)).cast("long").alias("users")))
+    q = (agg.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
+         .trigger(availableNow=True).start())
+    _run(q)
+
+
+def running_counts_by_key(spark: SparkSession, lines_dir: str, parse, keys: list[str], sink, checkpoint_dir: str,
+                          max_files_per_trigger: int = 1) -> None:
+    """Counts of parsed valid lines per ``keys`` as new text files arrive, published in ``update`` mode.
+
+    ``parse`` maps a frame with a ``line`` column to typed columns with a
+    ``valid`` flag. ``sink`` receives each batch of updated counts and should
+    keep the newest count per key.
+    """
+    s = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(lines_dir)
+    parsed = parse(s.select(F.col("value").alias("line")))
+    counts = parsed.where("valid").groupBy(*keys).agg(F.count(F.lit(1)).alias("clicks"))
+    q = (counts.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
+         .trigger(availableNow=True).start())
+    _run(q)
+
+
+def append_stream_to_jdbc(spark: SparkSession, source_dir: str, schema: T.StructType, url: str, table: str,
+                          checkpoint_dir: str, max_files_per_trigger: int = 1) -> None:
+    """Append each micro-batch of new rows to a database table, skipping batches already recorded there."""
+    from eventide.sinks.jdbc import append_jdbc_once
+    s = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
+    q = (s.writeStream.foreachBatch(lambda df, bid: append_jdbc_once(df, bid, url, table))
+         .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
+    _run(q)
