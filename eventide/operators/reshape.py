@@ -43,3 +43,41 @@ def union_feeds(*frames: DataFrame) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def filter_predicate(df: DataFrame, predicate: str | Column) -> DataFrame:
+    """Keep rows matching a predicate given as a column or as SQL text (equality, comparison, ``LIKE``...)."""
+    return df.where(F.expr(predicate) if isinstance(predicate, str) else predicate)
+
+
+def parse_delimited(df: DataFrame, line_col: str, fields: Sequence[tuple[str, str]], sep: str) -> DataFrame:
+    """Typed columns from delimited lines: split on the literal ``sep`` (empty fields kept), cast each field.
+
+    Missing fields and values that do not cast become null instead of failing.
+    """
+    import re
+    parts = F.split(F.col(line_col), re.escape(sep), -1)
+    cols = [F.try_element_at(parts, F.lit(i + 1)).try_cast(t).alias(name) for i, (name, t) in enumerate(fields)]
+    return df.select("*", *cols)
+
+
+def parse_envelope(df: DataFrame, line_col: str, header_sep: str = "|", body_sep: str = ",") -> DataFrame:
+    """Flatten ``k=v&k=v<header_sep>a,b,c`` lines: the header as a map, the body as trimmed fields."""
+    import re
+    from eventide.functions.text import ext_map
+    from eventide.functions.columns import strip_ws
+    head = F.substring_index(F.col(line_col), header_sep, 1)
+    body = F.substr(F.col(line_col), F.instr(F.col(line_col), header_sep) + F.length(F.lit(header_sep)))
+    return df.select("*", ext_map(head).alias("header"),
+                     F.transform(F.split(body, re.escape(body_sep), -1), lambda x: strip_ws(x)).alias("fields"))
+
+
+def redistribute(df: DataFrame, mode: str, n: int, keys: Sequence[str] = ()) -> DataFrame:
+    """Spread rows without changing them: ``hash`` by keys, ``even`` round-robin, ``single`` into one partition."""
+    if mode == "hash":
+        return df.repartition(n, *keys)
+    if mode == "even":
+        return df.repartition(n)
+    if mode == "single":
+        return df.repartition(1)
+    raise ValueError(f"unknown mode {mode!r}")

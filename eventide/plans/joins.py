@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.columns import bucket_start_epoch, not_blank, strip_ws
-from eventide.operators.joins import asof_latest, bounded_broadcast, interval_join, latest_per_key
+from eventide.operators.joins import asof_latest, bounded_broadcast, interval_join, join_hot_split, latest_per_key
 from eventide.plans.sqlparts import ACTIONS, blank
 from eventide.sources.tables import actions, read_table, unique_rows
 
@@ -165,11 +165,16 @@ def current_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_per_key(prof, ["uin"], ["updated_at"])
 
 
-def report_reported_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every report with the current profile of the reported player (left join)."""
+def report_reported_profile(spark: SparkSession, base_dir: str, hot_rows: int = 1_000_000) -> DataFrame:
+    """Every report with the current profile of the reported player (left join).
+
+    Reported players are heavily skewed, so players with at least ``hot_rows``
+    reports are split over salt buckets (see ``join_hot_split``).
+    """
     r = read_table(spark, base_dir, "report_log").select("report_id", "reported_uin")
     prof = current_profiles(spark, base_dir).select(F.col("uin").alias("reported_uin"), "user_name", "level")
-    return r.join(prof, "reported_uin", "left").select("report_id", "reported_uin", "user_name", "level")
+    j = join_hot_split(r, prof, "reported_uin", F.col("report_id"), "left", hot_rows=hot_rows)
+    return j.select("report_id", "reported_uin", "user_name", "level")
 
 
 REPORT_REPORTED_PROFILE_SQL = """

@@ -60,10 +60,13 @@ def decoded_clicks(messages: DataFrame) -> DataFrame:
 
 
 def archive_clicks(spark: SparkSession, source_dir: str, schema: T.StructType, target_dir: str,
-                   checkpoint_dir: str, max_files_per_trigger: int = 1) -> None:
-    """Stream decoded click messages into ``target_dir`` partitioned by dt / h / m (UTC+8 wall time)."""
+                   checkpoint_dir: str, max_files_per_trigger: int = 1, fmt: str = "parquet") -> None:
+    """Stream decoded click messages into ``target_dir`` partitioned by dt / h / m (UTC+8 wall time).
+
+    ``fmt`` is the file format of the sink (``parquet`` or ``orc``).
+    """
     s = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
-    q = (decoded_clicks(s).writeStream.format("parquet").partitionBy("dt", "h", "m").option("path", target_dir)
+    q = (decoded_clicks(s).writeStream.format(fmt).partitionBy("dt", "h", "m").option("path", target_dir)
          .option("checkpointLocation", checkpoint_dir).outputMode("append").trigger(availableNow=True).start())
     _run(q)
 

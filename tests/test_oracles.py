@@ -45,3 +45,9 @@ def test_matches_reference_sql(spark, scale, fn, sql):
 
 def test_every_sql_has_a_job():
     assert len(CASES) >= 90
+
+
+def test_reported_profile_with_hot_players_salted(spark, scale):
+    base, con = scale
+    df = joins.report_reported_profile(spark, base, hot_rows=3)
+    assert_same(df, con, joins.REPORT_REPORTED_PROFILE_SQL)
