@@ -19,9 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _sorted(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _sorted(df: DataFrame, keys: Sequence[str], order: Sequence[str], drop_copies: bool = False) -> DataFrame:
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *keys).sortWithinPartitions(*keys, *order)
+    d = df.repartition(n, *keys)
+    if drop_copies:
+        # copies agree on every column, so they already share a partition: no further shuffle
+        d = d.distinct()
+    return d.sortWithinPartitions(*keys, *order)
 
 
 def _key_tuples(pdf: pd.DataFrame, keys: Sequence[str]) -> list[tuple]:
@@ -30,16 +34,17 @@ def _key_tuples(pdf: pd.DataFrame, keys: Sequence[str]) -> list[tuple]:
 
 
 def anchored_periods(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str], ttl_seconds: int,
-                     out: str = "period_start") -> DataFrame:
+                     out: str = "period_start", drop_copies: bool = False) -> DataFrame:
     """Add the start of each row's anchored period.
 
     The key's first row opens ``[t, t + ttl)``; the first row at or after that
     end opens the next period at its own time. Rows come out with all their
-    columns plus ``out`` (a timestamp).
+    columns plus ``out`` (a timestamp). ``drop_copies`` removes exact duplicate
+    rows inside the key shuffle.
     """
     schema = T.StructType(df.schema.fields + [T.StructField(out, T.TimestampType(), True)])
     ttl_us = ttl_seconds * 1_000_000
-    d = _sorted(df.withColumn("_ts_us", F.unix_micros(ts)), keys, order)
+    d = _sorted(df.withColumn("_ts_us", F.unix_micros(ts)), keys, order, drop_copies)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cur_key, anchor = object(), None

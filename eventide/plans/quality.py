@@ -7,7 +7,7 @@ the feed's rule version in force at its start. All rows are checked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.columns import bucket_start, norm_action
@@ -25,8 +25,8 @@ ALARM_WINDOW_SECONDS = 600
 def feed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Actions (one per record) with their feed key and anchored period on arrival time."""
     raw = read_table(spark, base_dir, "action_log")
-    a = unique_rows(raw).withColumn("feed_key", F.concat("game_id", F.lit("|"), norm_action("action")))
-    return anchored_periods(a, ["feed_key"], "recv_time", ["recv_time", "log_id"], PERIOD_SECONDS)
+    a = raw.withColumn("feed_key", F.concat("game_id", F.lit("|"), norm_action("action")))
+    return anchored_periods(a, ["feed_key"], "recv_time", ["recv_time", "log_id"], PERIOD_SECONDS, drop_copies=True)
 
 
 def rule_versions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -47,34 +47,40 @@ SELECT feed_key, data_id, owner, rules, updated_at FROM (
 """
 
 
-def period_rules(periods: DataFrame, rules: DataFrame, data_columns: list[str]) -> DataFrame:
-    """One row per (feed, period, rule) of the version in force at the period start; unknown columns skipped."""
-    joined = periods.join(bounded_broadcast(rules.select("feed_key", "data_id", "owner", "rules", "updated_at")),
-                          (periods["feed_key"] == rules["feed_key"]) & (rules["updated_at"] <= periods["period_start"]))
-    chosen = joined.groupBy(periods["feed_key"], periods["period_start"]).agg(
-        F.max_by(F.struct(rules["data_id"], rules["owner"], rules["rules"]),
-                 F.struct(rules["updated_at"], rules["data_id"])).alias("_v"))
-    exploded = chosen.select("feed_key", "period_start", F.col("_v.owner").alias("owner"),
-                             F.explode("_v.rules").alias("_r"))
-    out = exploded.select("feed_key", "period_start", "owner", F.col("_r.col_name").alias("col_name"),
-                          F.col("_r.rule_type").alias("rule_type"), F.col("_r.content").alias("content"))
-    return out.where(F.col("col_name").isin(*data_columns)).distinct()
+def rule_intervals(rules: DataFrame) -> DataFrame:
+    """Each rule version with the interval ``[valid_from, valid_to)`` of period starts it governs.
+
+    A version governs from its ``updated_at`` until the feed's next version;
+    of versions with equal ``updated_at`` the greater ``data_id`` wins (the
+    other gets an empty interval).
+    """
+    w = Window.partitionBy("feed_key").orderBy("updated_at", "data_id")
+    return rules.select("feed_key", "owner", "rules", F.col("updated_at").alias("valid_from"),
+                        F.lead("updated_at").over(w).alias("valid_to"))
 
 
 def quality_failures(spark: SparkSession, base_dir: str) -> DataFrame:
     """Violations per (feed, period, column, rule type, content), with the first violating row and the owner.
 
-    ``unique_rule`` rows carry ``distinct_values`` instead and fail when a
-    column holds more than one non-null value in the period.
+    Each row is joined to the rule version governing its period through a
+    bounded broadcast of the (small, fixed) rule table, so the rows are not
+    shuffled for the join. ``unique_rule`` rows carry ``distinct_values``
+    instead and fail when a column holds more than one non-null value in the
+    period.
     """
     rows = feed_rows(spark, base_dir)
     data_columns = read_table(spark, base_dir, "action_log").columns
-    periods = rows.select("feed_key", "period_start").distinct()
-    rules = period_rules(periods, rule_versions(spark, base_dir), data_columns)
-    checked = rows.select("feed_key", "period_start", "recv_time", "log_id",
-                          column_text_map(rows, data_columns).alias("_vals"))
-    pairs = checked.join(rules, ["feed_key", "period_start"])
-    pairs = pairs.withColumn("_value", F.element_at("_vals", F.col("col_name")))
+    versions = bounded_broadcast(rule_intervals(rule_versions(spark, base_dir)))
+    cond = ((rows["feed_key"] == versions["feed_key"]) & (rows["period_start"] >= versions["valid_from"])
+            & (versions["valid_to"].isNull() | (rows["period_start"] < versions["valid_to"])))
+    checked = rows.join(versions, cond).select(
+        rows["feed_key"], "period_start", "recv_time", "log_id", "owner",
+        column_text_map(rows, data_columns).alias("_vals"), F.explode(F.array_distinct("rules")).alias("_r"))
+    pairs = checked.select("feed_key", "period_start", "recv_time", "log_id", "owner",
+                           F.col("_r.col_name").alias("col_name"), F.col("_r.rule_type").alias("rule_type"),
+                           F.col("_r.content").alias("content"), "_vals")
+    pairs = pairs.where(F.col("col_name").isin(*data_columns))
+    pairs = pairs.withColumn("_value", F.element_at("_vals", F.col("col_name"))).drop("_vals")
     keys = ["feed_key", "period_start", "col_name", "rule_type", "content", "owner"]
     plain = (pairs.where(F.col("rule_type") != "unique_rule")
              .where(violates(F.col("rule_type"), F.col("content"), F.col("_value")))
