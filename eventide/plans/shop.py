@@ -162,3 +162,11 @@ def ad_clicks_from_dialect(spark: SparkSession, path: str, sep: str = ";", line_
     raw = scan_csv_dialect(spark, path, AD_CLICK_FIELDS, sep, line_sep, header=True, comment=comment)
     fields = F.when(F.col(CORRUPT).isNull(), F.array(*AD_CLICK_FIELDS)).otherwise(F.array())
     return raw.select(*parse_ad_fields(fields))
+
+
+def ad_click_invalid_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many raw ad-click lines were set aside as malformed (one row)."""
+    return invalid_line_count(ad_click_parse(spark, base_dir))
+
+
+AD_CLICK_INVALID_LINES_SQL = AD_VALID_SQL + "SELECT count(*) FILTER (WHERE NOT valid) AS invalid_lines FROM v"

@@ -279,3 +279,25 @@ SELECT game_id, make_timestamp(epoch_us(event_time) - epoch_us(event_time) % 300
        count(*) AS purchases, CAST(sum(amount) AS BIGINT) AS amount_sum
 FROM {ACTIONS} WHERE amount IS NOT NULL GROUP BY 1, 2
 """
+
+
+def late_window_action_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Action counts per game and 3 s window from on-time and late rows, as the late-data watermark keeps them."""
+    return late_window_counts(late_data_routing(spark, base_dir))
+
+
+LATE_WINDOW_ACTION_COUNTS_SQL = f"""
+WITH r AS ({LATE_DATA_ROUTING_SQL})
+SELECT game_id, window_start, count(*) AS events FROM r WHERE status <> 'dropped' GROUP BY 1, 2
+"""
+
+
+def dropped_late_actions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The side output of the late-data watermark: actions that arrived after their window was closed."""
+    return dropped_rows(late_data_routing(spark, base_dir)).select("log_id", "game_id", "window_start")
+
+
+DROPPED_LATE_ACTIONS_SQL = f"""
+WITH r AS ({LATE_DATA_ROUTING_SQL})
+SELECT log_id, game_id, window_start FROM r WHERE status = 'dropped'
+"""
