@@ -55,7 +55,7 @@ def rule_intervals(rules: DataFrame) -> DataFrame:
     other gets an empty interval).
     """
     w = Window.partitionBy("feed_key").orderBy("updated_at", "data_id")
-    return rules.select("feed_key", "owner", "rules", F.col("updated_at").alias("valid_from"),
+    return rules.select("feed_key", "data_id", "owner", "rules", F.col("updated_at").alias("valid_from"),
                         F.lead("updated_at").over(w).alias("valid_to"))
 
 

@@ -9,6 +9,8 @@ consumes what is there and stops; running again later picks up new files.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -120,3 +122,31 @@ def append_stream_to_jdbc(spark: SparkSession, source_dir: str, schema: T.Struct
     q = (s.writeStream.foreachBatch(lambda df, bid: append_jdbc_once(df, bid, url, table))
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     _run(q)
+
+
+def attach_rules_stream(spark: SparkSession, source_dir: str, schema: T.StructType, rules_dir: str, target_dir: str,
+                        checkpoint_dir: str, max_files_per_trigger: int = 1) -> None:
+    """Attach to each arriving action the rule version of its feed in force at its arrival time.
+
+    The rule table is read again for every micro-batch, so a rule update
+    published between batches applies to the data that arrives after it. It
+    is a small configuration table and goes to the join as a bounded
+    broadcast; the action rows are not shuffled.
+    """
+    from eventide.functions.columns import norm_action
+    from eventide.operators.joins import bounded_broadcast
+    from eventide.plans.quality import rule_intervals
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rules = spark.read.parquet(rules_dir).distinct()
+        versions = bounded_broadcast(rule_intervals(rules))
+        rows = batch.withColumn("feed_key", F.concat("game_id", F.lit("|"), norm_action("action")))
+        cond = ((rows["feed_key"] == versions["feed_key"]) & (rows["recv_time"] >= versions["valid_from"])
+                & (versions["valid_to"].isNull() | (rows["recv_time"] < versions["valid_to"])))
+        out = rows.join(versions, cond, "left").select(rows["log_id"], rows["feed_key"], "recv_time", "data_id",
+                                                      "owner")
+        out.write.mode("append").parquet(os.path.join(target_dir, f"batch={batch_id}"))
+
+    s = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
+    _run(s.dropDuplicates(["log_id"]).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
+         .trigger(availableNow=True).start())
