@@ -55,9 +55,14 @@ def asof_latest(events: DataFrame, versions: DataFrame, key: str, event_time: st
     The running maximum is computed in two levels over day slices
     (see ``eventide.operators.running``), so a hot key is spread over tasks.
     Events keep all their columns; payload columns come back null when no
-    version qualifies or the key is null.
+    version qualifies or the key is null. Events with a null key skip the
+    computation (they can match nothing), so they never form one large group.
     """
     ev_cols = events.columns
+    no_key = events.where(F.col(key).isNull()).select(
+        *ev_cols, F.lit(None).cast(versions.schema[version_time].dataType).alias(version_time),
+        *[F.lit(None).cast(versions.schema[p].dataType).alias(p) for p in payload])
+    events = events.where(F.col(key).isNotNull())
     best = F.struct(F.col("_vt").alias("vt"), *[F.col(f"_p_{p}").alias(p) for p in payload])
     v = versions.select(F.col(key).alias("_k"), F.col(version_time).alias("_t"), F.lit(0).alias("_kind"),
                         F.col(version_time).alias("_vt"), *[F.col(p).alias(f"_p_{p}") for p in payload])
@@ -72,8 +77,9 @@ def asof_latest(events: DataFrame, versions: DataFrame, key: str, event_time: st
     r = running(u.withColumn("_best", F.when(F.col("_kind") == 0, best)), ["_k"], ["_t", "_kind"],
                 {"_found": ("max", F.col("_best"))}, slice_by=slice_expr)
     r = r.where(F.col("_kind") == 1)
-    return r.select("_ev.*", F.col("_found.vt").alias(version_time),
-                    *[F.col(f"_found.{p}").alias(p) for p in payload])
+    keyed = r.select("_ev.*", F.col("_found.vt").alias(version_time),
+                     *[F.col(f"_found.{p}").alias(p) for p in payload])
+    return keyed.unionByName(no_key)
 
 
 def match_one_to_one(left: DataFrame, right: DataFrame, key: str, left_order: Sequence[str],
