@@ -6,13 +6,15 @@ them. The input is hash-partitioned by key and sorted within partitions by
 (key, order); ``mapInPandas`` then walks the Arrow batches in order, carrying
 a small state per key (one anchor, five board entries, six values). A key is
 never collected: memory per task is one batch plus that state, whatever the
-size of the key.
+size of the key. Anchored periods jump from anchor to anchor with a binary
+search, so their cost per batch grows with the number of periods, not rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +30,11 @@ def _sorted(df: DataFrame, keys: Sequence[str], order: Sequence[str], drop_copie
     return d.sortWithinPartitions(*keys, *order)
 
 
+def _object_column(s: pd.Series) -> np.ndarray:
+    """Column values as Python objects with nulls as ``None``, so equal keys (null included) compare equal."""
+    return s.astype(object).where(s.notna(), None).to_numpy()
+
+
 def _key_tuples(pdf: pd.DataFrame, keys: Sequence[str]) -> list[tuple]:
     cols = [pdf[k].tolist() for k in keys]
     return list(zip(*cols))
@@ -49,13 +56,33 @@ def anchored_periods(df: DataFrame, keys: Sequence[str], ts: str, order: Sequenc
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cur_key, anchor = object(), None
         for pdf in batches:
-            kt = _key_tuples(pdf, keys)
-            tus = pdf["_ts_us"].tolist()
-            starts = []
-            for k, t in zip(kt, tus):
-                if k != cur_key or t >= anchor + ttl_us:
-                    cur_key, anchor = k, t
-                starts.append(anchor)
+            n = len(pdf)
+            if n == 0:
+                continue
+            t = pdf["_ts_us"].to_numpy(dtype=np.int64)
+            kcols = [_object_column(pdf[k]) for k in keys]
+            new_key = np.zeros(n, dtype=bool)
+            for c in kcols:
+                new_key[1:] |= c[1:] != c[:-1]
+            continues = tuple(c[0] for c in kcols) == cur_key
+            bounds = np.flatnonzero(new_key) if n > 1 else np.array([], dtype=np.int64)
+            seg_starts = np.concatenate(([0], bounds))
+            seg_ends = np.concatenate((bounds, [n]))
+            starts = np.empty(n, dtype=np.int64)
+            for si in range(len(seg_starts)):
+                s0, e0 = int(seg_starts[si]), int(seg_ends[si])
+                a = anchor if (si == 0 and continues) else int(t[s0])
+                i = s0
+                seg = t[s0:e0]
+                # jump from anchor to anchor: the next one is the first row at or after a + ttl
+                while True:
+                    j = max(s0 + int(np.searchsorted(seg, a + ttl_us, side="left")), i)
+                    starts[i:j] = a
+                    if j >= e0:
+                        break
+                    a, i = int(t[j]), j
+                anchor = a
+            cur_key = tuple(c[-1] for c in kcols)
             res = pdf.drop(columns=["_ts_us"])
             res[out] = pd.to_datetime(pd.Series(starts, dtype="int64"), unit="us", utc=True)
             yield res

@@ -138,3 +138,37 @@ def test_rows_frame_buckets_match_one_window(spark):
     many = rows_frame(df, ["k"], ["ts", "seq"], aggs, 9, slice_by=F.floor(F.unix_seconds("ts") / 60),
                       bucket_rows=13)
     assert sorted(tuple(r) for r in one.collect()) == sorted(tuple(r) for r in many.collect())
+
+
+def test_anchored_periods_across_arrow_batches(spark):
+    import random
+    rnd = random.Random(7)
+    rows = [(i, EPOCH + dt.timedelta(seconds=rnd.randint(0, 400)), rnd.choice(["a", "b", None])) for i in range(400)]
+    df = spark.createDataFrame(rows, "seq long, ts timestamp, k string")
+    expected = {}
+    by_key = {}
+    for seq, ts, k in sorted(rows, key=lambda r: (r[1], r[0])):
+        by_key.setdefault(k, []).append((seq, ts))
+    for k, rs in by_key.items():
+        anchor = None
+        for seq, ts in rs:
+            if anchor is None or ts >= anchor + dt.timedelta(seconds=30):
+                anchor = ts
+            expected[seq] = anchor.replace(tzinfo=None)
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = {r.seq: r.period_start for r in anchored_periods(df, ["k"], "ts", ["ts", "seq"], 30).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    assert got == expected
+
+
+def test_sequential_scans_across_arrow_batches(spark):
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        test_board_changes_example(spark)
+        test_recent_distinct_fifo(spark)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
