@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 
 def is_json_object(value: Column) -> Column:
-    """True when the text parses as a JSON object (not an array, scalar or broken text)."""
-    v = F.try_parse_json(value)
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    """True when the text parses as a JSON object (not an array, scalar or broken text).
+
+    Valid JSON whose first non-blank character is ``{`` is an object, so no
+    schema of the parsed value has to be computed.
+    """
+    return F.coalesce(value.rlike(r"^\s*\{") & F.try_parse_json(value).isNotNull(), F.lit(False))
 
 
 def decode_json_messages(df: DataFrame, schema: str, value_col: str = "value") -> DataFrame:
