@@ -73,12 +73,12 @@ def archive_clicks(spark: SparkSession, source_dir: str, schema: T.StructType, t
     _run(q)
 
 
-def read_archive(spark: SparkSession, target_dir: str) -> DataFrame:
+def read_archive(spark: SparkSession, target_dir: str, fmt: str = "parquet") -> DataFrame:
     """The archive as a table; partition values keep their text form."""
     return (spark.read.option("basePath", target_dir)
             .schema("partition int, offset bigint, user_id string, event_type string, product_id string, "
                     "event_time timestamp, dt string, h string, m string")
-            .parquet(target_dir))
+            .format(fmt).load(target_dir))
 
 
 def early_hourly_distinct(spark: SparkSession, source_dir: str, schema: T.StructType, key: str, ts: str,
