@@ -301,3 +301,23 @@ DROPPED_LATE_ACTIONS_SQL = f"""
 WITH r AS ({LATE_DATA_ROUTING_SQL})
 SELECT log_id, game_id, window_start FROM r WHERE status = 'dropped'
 """
+
+
+def daily_game_purchase_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchases and amount per game and local (UTC+8) day, as tumbling one-day windows offset to local midnight."""
+    a = actions(spark, base_dir, ["log_id", "game_id", "event_time", "action", "amount"])
+    p = a.where((F.lower(F.btrim("action", F.lit(" \t\n\r\f\u000b"))) == "purchase") & F.col("amount").isNotNull())
+    # a one-day window starting at 16:00 UTC is the UTC+8 calendar day
+    g = p.groupBy("game_id", F.window("event_time", "1 day", "1 day", "16 hours")).agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum("amount").alias("amount_sum"))
+    return g.select("game_id", F.col("window.start").alias("day_start"), "purchases", "amount_sum")
+
+
+DAILY_GAME_PURCHASE_TOTALS_SQL = f"""
+SELECT game_id, make_timestamp((epoch_us(event_time) + 28800000000) // 86400000000 * 86400000000 - 28800000000)
+         AS day_start, count(*) AS purchases, CAST(sum(amount) AS BIGINT) AS amount_sum
+FROM {ACTIONS}
+WHERE lower(trim(action, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) = 'purchase'
+  AND amount IS NOT NULL
+GROUP BY 1, 2
+"""
