@@ -110,6 +110,7 @@ def parse_ad_lines(lines: DataFrame, sep: str = ",") -> DataFrame:
 
 
 def ad_click_parse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every raw ad-click line with typed fields; ``valid`` marks lines with five well-formed fields."""
     return parse_ad_lines(read_table(spark, base_dir, "ad_click_log"))
 
 
