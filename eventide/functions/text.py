@@ -31,13 +31,29 @@ def words(c: Column) -> Column:
     return F.array_remove(F.split(c, "[ \\t\\r\\n]+", -1), "")
 
 
-def ext_map(c: Column, item_sep: str = "&", kv_sep: str = "=") -> Column:
+# One ``k=v`` item of ``&``-separated text: starts at the text start or after ``&``, key trimmed and non-empty
+# and free of ``=``, value (trimmed) up to the next ``&``.
+EXT_ITEM = r"(?:^|&)\s*([^=&\s](?:[^=&]*[^=&\s])?)\s*=\s*([^&]*?)\s*(?=&|$)"
+
+
+def ext_map(c: Column) -> Column:
     """Parse ``k=v&k=v`` text into a map.
 
     Items split at their first ``=``; keys and values are trimmed of white space;
     items without ``=`` or with an empty key are dropped; the last of a repeated
-    key wins. Null text gives a null map.
+    key wins. Null text gives a null map. Keys and values come from two native
+    regular-expression extractions of the same items; only text with a repeated
+    key takes the slower element-wise path.
     """
+    keys = F.regexp_extract_all(c, F.lit(EXT_ITEM), 1)
+    values = F.regexp_extract_all(c, F.lit(EXT_ITEM), 2)
+    return (F.when(c.isNull(), F.lit(None))
+            .when(F.size(F.array_distinct(keys)) == F.size(keys), F.map_from_arrays(keys, values))
+            .otherwise(ext_map_last_wins(c)))
+
+
+def ext_map_last_wins(c: Column, item_sep: str = "&", kv_sep: str = "=") -> Column:
+    """``ext_map`` by splitting and filtering arrays element by element (handles repeated keys)."""
     items = F.split(c, re.escape(item_sep), -1)
     pairs = F.transform(items, lambda i: F.struct(
         strip_ws(F.substring_index(i, kv_sep, 1)).alias("k"),

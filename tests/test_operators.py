@@ -97,3 +97,11 @@ def test_watermark_declares_event_time(spark):
     from eventide.functions.times import event_time
     df = spark.createDataFrame([(dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc),)], "t timestamp")
     assert event_time(df, "t", "10 seconds").count() == 1
+
+
+def test_ext_map_rules(spark):
+    from eventide.functions.text import ext_map
+    rows = [("a=1& b = 2 &a=3",), (" =x&noeq&k=v=w&e=",), ("",), (None,), ("x\t=\ty\t",)]
+    df = spark.createDataFrame(rows, "ext string")
+    got = [r.m for r in df.select(ext_map(F.col("ext")).alias("m")).collect()]
+    assert got == [{"a": "3", "b": "2"}, {"k": "v=w", "e": ""}, {}, None, {"x": "y"}]
