@@ -28,7 +28,8 @@ WHERE uin IS NOT NULL AND NOT {blank('open_id')} AND NOT {blank('client_ip')} AN
 def vip_actions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Actions whose comma-separated tag list holds ``vip`` exactly."""
     a = actions(spark, base_dir, ["log_id", "tags"])
-    return a.where(F.coalesce(F.exists(F.split("tags", ",", -1), lambda t: strip_ws(t) == "vip"), F.lit(False)))
+    # an item equal to 'vip' once trimmed: between the text edges or commas, with only white space around it
+    return a.where(F.coalesce(F.col("tags").rlike(r"(^|,)\s*vip\s*(,|$)"), F.lit(False)))
 
 
 VIP_ACTIONS_SQL = f"""

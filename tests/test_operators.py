@@ -105,3 +105,14 @@ def test_ext_map_rules(spark):
     df = spark.createDataFrame(rows, "ext string")
     got = [r.m for r in df.select(ext_map(F.col("ext")).alias("m")).collect()]
     assert got == [{"a": "3", "b": "2"}, {"k": "v=w", "e": ""}, {}, None, {"x": "y"}]
+
+
+def test_vip_tag_rule(spark, tmp_path):
+    from eventide.plans.actions import vip_actions
+    # made-up action rows: only the tags column matters here
+    rows = [(1, "vips"), (2, "VIP"), (3, " vip "), (4, "a,vip"), (5, "vip,"), (6, "x, vip\t,y"), (7, None),
+            (8, "avip,b"), (9, "")]
+    df = spark.createDataFrame(rows, "log_id long, tags string")
+    df.write.parquet(str(tmp_path / "action_log.parquet"))
+    got = sorted(r.log_id for r in vip_actions(spark, str(tmp_path)).collect())
+    assert got == [3, 4, 5, 6]
