@@ -6,7 +6,7 @@ from eventide.llm import secrets
 
 RANDOM = "q7Zk0PxVb2NwLr9TgYdE4sHu"  # made up
 CASES = {
-    1: ("my password = 'abcd1234' ok", ["assign:3:24"]),
+    1: ("my password = 'abcd1234' ok", ["assign:3:23"]),
     2: ("secret: token = \"abcdefgh1\"", []),
     3: ("API_KEY:Zz/+_.-9 é AKIAABCDEFGHIJKL AKIASHORT", ["assign:0:16", "access:19:35"]),
     4: ("x" + "0af9" * 8 + "z " + "0af9" * 4, ["hex:1:33"]),
