@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -94,3 +95,50 @@ def codepoints(text: str) -> np.ndarray:
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Documents whose doc_id is not in ``ids``; saving the ids first lets Spark size them before it picks the join."""
     return docs.join(saved(ids.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select(*docs.columns)
+
+
+@contextmanager
+def batch_rows(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Smaller Arrow batches for jobs that run inside the block, where single rows are large."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+class Sieve:
+    """A Bloom filter of fixed size: 8 MB whatever it holds, so it can go to every task.
+
+    It says "no" for certain and "yes" nearly so; what passes still meets an exact join. With more entries more passes.
+    """
+
+    BITS = 26
+    FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], np.uint64)
+
+    def __init__(self, keys: DataFrame):
+        """``keys``: one column of 64-bit integers, of any length and number."""
+        schema = "slot long, bits long"
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                places = np.unique(self.places(batch.column(0).drop_null().to_numpy(zero_copy_only=False)))
+                if len(places):
+                    slots, starts = np.unique(places >> np.uint64(6), return_index=True)
+                    bits = np.bitwise_or.reduceat(np.uint64(1) << (places & np.uint64(63)), starts)
+                    yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int64)), pa.array(bits.view(np.int64))], names=["slot", "bits"])
+
+        found = keys.mapInArrow(run, schema).groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
+        self.bits = np.zeros(1 << (self.BITS - 6), np.uint64)
+        self.bits[found["slot"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        mixed = keys.astype(np.int64, copy=False).view(np.uint64)
+        mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
+        return ((mixed ^ (mixed >> np.uint64(29))) * self.FACTORS[:, None]) >> np.uint64(64 - self.BITS)
+
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        places = self.places(keys)
+        return ((self.bits[places >> np.uint64(6)] >> (places & np.uint64(63))) & np.uint64(1)).all(0)
