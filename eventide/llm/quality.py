@@ -120,8 +120,8 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     return fit(x, found["quality"].to_numpy().astype(np.int64))
 
 
-def judge(docs: DataFrame, model: Model) -> DataFrame:
-    """One row per document: doc_id, the rule counts, ``base_failed``, ``probability`` of good quality and ``kept``.
+def judge(docs: DataFrame, model: Model, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """One row per document: its ``keys``, the rule counts, ``base_failed``, ``probability`` of good quality and ``kept``.
 
     Words are runs of characters other than ASCII blanks. A null or empty text has none and fails. Repeated rows are
     judged each; other columns are ignored.
@@ -138,7 +138,7 @@ def judge(docs: DataFrame, model: Model) -> DataFrame:
         return dict(zip(names, map(list, zip(*found)))) | {"probability": chance}
 
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    judged = map_texts(docs, ", ".join(f"{n} long" for n in names) + ", probability double", lambda: run)
+    judged = map_texts(docs, ", ".join(f"{n} long" for n in names) + ", probability double", lambda: run, keys=keys)
     return judged.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("probability") >= KEEP_FROM))
 
 

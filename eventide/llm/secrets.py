@@ -62,10 +62,10 @@ def masked(text: str, spans: list[Span]) -> str:
     return "".join([*parts, text[at:]])
 
 
-def find_secrets(docs: DataFrame, rank_path: str | None = None, mask: bool = False) -> DataFrame:
+def find_secrets(docs: DataFrame, rank_path: str | None = None, mask: bool = False, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Secret spans of every whole text.
 
-    Returns doc_id, ``found`` (array of start, end, kind, by start; offsets in code points, end exclusive) and, with
+    Returns the ``keys``, ``found`` (array of start, end, kind, by start; offsets in code points, end exclusive) and, with
     ``mask``, ``clean``: the text with its secrets replaced. Null and empty texts have no spans. Repeated rows are
     scanned each; other columns are ignored.
     """
@@ -84,7 +84,7 @@ def find_secrets(docs: DataFrame, rank_path: str | None = None, mask: bool = Fal
 
         return run
 
-    return map_texts(docs, "found array<struct<start: long, end: long, kind: string>>" + ", clean string" * mask, prepare)
+    return map_texts(docs, "found array<struct<start: long, end: long, kind: string>>" + ", clean string" * mask, prepare, keys=keys)
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
