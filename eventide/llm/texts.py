@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from eventide.session import ensure_checkpoint_dir
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 #: Characters handed to a text function at once; a longer text goes alone.
 SLICE_CHARS = 2_000_000
 
@@ -63,6 +64,9 @@ def map_texts(
     ``prepare`` runs once per task and returns the function for its texts. That takes a list of whole texts (null as
     the empty string) and returns one list per field.
     """
+    spark = docs.sparkSession
+    if spark.conf.get(BATCH_ROWS) == "10000":
+        spark.conf.set(BATCH_ROWS, "1000")  # Spark's default is meant for short rows; a value of the session's own stays
     source = docs.select(*keys, F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     added = T.StructType.fromDDL(fields)
     schema = T.StructType([*source.schema.fields[:-1], *added.fields])
@@ -100,13 +104,12 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 @contextmanager
 def batch_rows(spark: SparkSession, rows: int) -> Iterator[None]:
     """Smaller Arrow batches for jobs that run inside the block, where single rows are large."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, str(rows))
+    before = spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, str(rows))
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        spark.conf.set(BATCH_ROWS, before)
 
 
 class Sieve:
