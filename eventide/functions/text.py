@@ -16,7 +16,7 @@ def split_keep_inner(c: Column, sep: str) -> Column:
     ``'vip,,newbie,'`` gives ``['vip', '', 'newbie']`` and ``''`` gives ``[]``.
     """
     lit_sep = re.escape(sep)
-    trimmed = F.regexp_replace(c, f"({lit_sep})+$", "")
+    trimmed = F.regexp_replace(c, rf"({lit_sep})+\z", "")
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, lit_sep, -1))
 
 

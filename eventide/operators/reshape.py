@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 def policy_condition(tags: Column, clauses: Sequence[tuple[Sequence[str], Sequence[str]]]) -> Column:
     """True when any clause holds; a clause holds when all ``all_of`` tags are in the set and no ``none_of`` tag is."""
+    tags = F.array_compact(tags)  # a null tag would turn "does not contain" into null
     cond = F.lit(False)
     for all_of, none_of in clauses:
         c = F.lit(True)

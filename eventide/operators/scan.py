@@ -3,7 +3,7 @@
 Anchored periods, board change feeds and bounded first-in-first-out lists
 depend on the previous state of their key, so no window expression computes
 them. The input is hash-partitioned by key and sorted within partitions by
-(key, order); ``mapInPandas`` then walks the Arrow batches in order, carrying
+(key, order); ``mapInArrow`` then walks the Arrow batches in order, carrying
 a small state per key (one anchor, five board entries, six values). A key is
 never collected: memory per task is one batch plus that state, whatever the
 size of the key. Anchored periods jump from anchor to anchor with a binary
@@ -12,10 +12,10 @@ search, so their cost per batch grows with the number of periods, not rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,14 +30,15 @@ def _sorted(df: DataFrame, keys: Sequence[str], order: Sequence[str], drop_copie
     return d.sortWithinPartitions(*keys, *order)
 
 
-def _object_column(s: pd.Series) -> np.ndarray:
+def _object_column(batch: pa.RecordBatch, name: str) -> np.ndarray:
     """Column values as Python objects with nulls as ``None``, so equal keys (null included) compare equal."""
-    return s.astype(object).where(s.notna(), None).to_numpy()
+    out = np.empty(batch.num_rows, dtype=object)
+    out[:] = batch.column(name).to_pylist()
+    return out
 
 
-def _key_tuples(pdf: pd.DataFrame, keys: Sequence[str]) -> list[tuple]:
-    cols = [pdf[k].tolist() for k in keys]
-    return list(zip(*cols))
+def _key_tuples(batch: pa.RecordBatch, keys: Sequence[str]) -> list[tuple]:
+    return list(zip(*(batch.column(k).to_pylist() for k in keys)))
 
 
 def anchored_periods(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str], ttl_seconds: int,
@@ -53,14 +54,14 @@ def anchored_periods(df: DataFrame, keys: Sequence[str], ts: str, order: Sequenc
     ttl_us = ttl_seconds * 1_000_000
     d = _sorted(df.withColumn("_ts_us", F.unix_micros(ts)), keys, order, drop_copies)
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cur_key, anchor = object(), None
-        for pdf in batches:
-            n = len(pdf)
+        for batch in batches:
+            n = batch.num_rows
             if n == 0:
                 continue
-            t = pdf["_ts_us"].to_numpy(dtype=np.int64)
-            kcols = [_object_column(pdf[k]) for k in keys]
+            t = batch.column("_ts_us").to_numpy()
+            kcols = [_object_column(batch, k) for k in keys]
             new_key = np.zeros(n, dtype=bool)
             for c in kcols:
                 new_key[1:] |= c[1:] != c[:-1]
@@ -83,11 +84,10 @@ def anchored_periods(df: DataFrame, keys: Sequence[str], ts: str, order: Sequenc
                     a, i = int(t[j]), j
                 anchor = a
             cur_key = tuple(c[-1] for c in kcols)
-            res = pdf.drop(columns=["_ts_us"])
-            res[out] = pd.to_datetime(pd.Series(starts, dtype="int64"), unit="us", utc=True)
-            yield res
+            columns = [batch.column(f.name) for f in schema.fields[:-1]]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(starts, pa.timestamp("us", "UTC"))], names=schema.names)
 
-    return d.mapInPandas(scan, schema)
+    return d.mapInArrow(scan, schema)
 
 
 def board_changes(df: DataFrame, keys: Sequence[str], order: Sequence[str], score: str, n: int,
@@ -108,13 +108,13 @@ def board_changes(df: DataFrame, keys: Sequence[str], order: Sequence[str], scor
                                            T.StructField(score, d.schema[score].dataType, True)] + entry)
     sign = 1 if ascending else -1
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cur_key, board = object(), []
-        for pdf in batches:
+        for batch in batches:
             rows_out = []
-            kt = _key_tuples(pdf, keys)
-            scores = pdf[score].tolist()
-            pays = [pdf[p].tolist() for p in payload]
+            kt = _key_tuples(batch, keys)
+            scores = batch.column(score).to_pylist()
+            pays = [batch.column(p).to_pylist() for p in payload]
             for i, k in enumerate(kt):
                 if k != cur_key:
                     cur_key, board = k, []
@@ -130,9 +130,12 @@ def board_changes(df: DataFrame, keys: Sequence[str], order: Sequence[str], scor
                 for r in range(pos, len(board)):
                     bs, bp = board[r]
                     rows_out.append(pay + k + (r + 1, bs) + bp)
-            yield pd.DataFrame(rows_out, columns=[f.name for f in schema.fields])
+            kinds = [batch.schema.field(name).type for name in [*payload, *keys]] + [pa.int32()]
+            kinds += [batch.schema.field(name).type for name in [score, *payload]]
+            columns = zip(*rows_out) if rows_out else [()] * len(kinds)
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=schema.names)
 
-    return d.mapInPandas(scan, schema)
+    return d.mapInArrow(scan, schema)
 
 
 def recent_distinct(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, capacity: int,
@@ -149,11 +152,11 @@ def recent_distinct(df: DataFrame, keys: Sequence[str], order: Sequence[str], va
                           [T.StructField(out, T.ArrayType(T.StringType()), True)])
     names = [f.name for f in schema.fields]
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cur_key, fifo = object(), []
-        for pdf in batches:
-            kt = _key_tuples(pdf, keys)
-            vals = pdf[value].tolist()
+        for batch in batches:
+            kt = _key_tuples(batch, keys)
+            vals = batch.column(value).to_pylist()
             lists = []
             for k, v in zip(kt, vals):
                 if k != cur_key:
@@ -163,16 +166,7 @@ def recent_distinct(df: DataFrame, keys: Sequence[str], order: Sequence[str], va
                     if len(fifo) > capacity:
                         fifo.pop(0)
                 lists.append(list(fifo))
-            res = pdf[[c for c in names[:-1]]].copy()
-            res[out] = lists
-            yield res
+            columns = [batch.column(c) for c in names[:-1]]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(lists, pa.list_(pa.string()))], names=names)
 
-    return d.mapInPandas(scan, schema)
-
-
-def scan_map(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: T.StructType) -> DataFrame:
-    """Apply a per-batch pandas function (helper for stateless Python steps)."""
-    def run(batches):
-        for pdf in batches:
-            yield fn(pdf)
-    return df.mapInPandas(run, schema)
+    return d.mapInArrow(scan, schema)

@@ -156,7 +156,7 @@ def score_bands(spark: SparkSession, base_dir: str) -> DataFrame:
             .when(s <= 4999, "1000-4999").otherwise("5000+"))
     pct = F.when(s >= 0, F.round(s.cast("decimal(20,0)") / F.lit(200), 1).cast("double"))
     return b.select("log_id", band.alias("band"),
-                    F.coalesce(F.col("role_id").rlike("^[0-9]+$"), F.lit(False)).alias("role_numeric"),
+                    F.coalesce(F.col("role_id").rlike(r"^[0-9]+\z"), F.lit(False)).alias("role_numeric"),
                     pct.alias("score_pct"))
 
 

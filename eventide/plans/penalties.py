@@ -36,7 +36,7 @@ def penalty_json_envelope(spark: SparkSession, base_dir: str, app_id: str = "ris
     """Complete penalty records as nested JSON messages: constant header, typed content, id from key columns."""
     p = read_table(spark, base_dir, "penalty_log")
     ok = (not_blank("game_id") & not_blank("policy_id") & not_blank("source") & not_blank("user_id")
-          & F.col("policy_id").rlike("^[+-]?[0-9]+$") & F.col("policy_id").try_cast("bigint").isNotNull())
+          & F.col("policy_id").rlike(r"^[+-]?[0-9]+\z") & F.col("policy_id").try_cast("bigint").isNotNull())
     p = p.where(ok)
     msg_id = F.concat(F.lit("cache_count_"), "game_id", F.lit("_"), "source", F.lit("_"), "policy_id")
     content = F.struct(msg_id.alias("uuid"), F.col("ts").alias("timestamp"), F.col("game_id").alias("game_id"),

@@ -91,7 +91,7 @@ def parse_ad_fields(fields, line=None) -> list:
     t = [strip_ws(F.try_element_at(fields, F.lit(i + 1))) for i in range(5)]
 
     def is_int(c):
-        return c.rlike("^[+-]?[0-9]+$") & c.try_cast("bigint").isNotNull()
+        return c.rlike(r"^[+-]?[0-9]+\z") & c.try_cast("bigint").isNotNull()
 
     valid = (F.size(fields) == 5) & is_int(t[0]) & is_int(t[1]) & is_int(t[4]) & (t[2] != "") & (t[3] != "")
     valid = F.coalesce(valid, F.lit(False))

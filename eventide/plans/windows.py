@@ -246,9 +246,12 @@ FROM n GROUP BY 1, 2, 3
 
 
 def player_sessions(spark: SparkSession, base_dir: str, gap_s: int = 1800) -> DataFrame:
-    """Activity sessions per player that restart after ``gap_s`` idle seconds (Spark session windows)."""
+    """Activity sessions per player that restart after ``gap_s`` idle seconds.
+
+    Spark's session windows merge events exactly one gap apart, so the gap is a microsecond shorter.
+    """
     a = actions(spark, base_dir, ["log_id", "uin", "event_time", "amount"]).where(F.col("uin").isNotNull())
-    g = a.groupBy("uin", F.session_window("event_time", f"{gap_s} seconds")).agg(
+    g = a.groupBy("uin", F.session_window("event_time", f"{gap_s * 1_000_000 - 1} microseconds")).agg(
         F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"),
         F.count(F.lit(1)).alias("events"), F.coalesce(F.sum("amount"), F.lit(0).cast("long")).alias("amount_sum"))
     return g.select("uin", "first_time", "last_time", "events", "amount_sum")

@@ -50,12 +50,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
     On a cluster the folder named by ``spark.checkpoint.dir`` is shared
     storage and is always used as is. A local session without it gets a
-    fresh folder of its own under the system temp directory.
+    fresh folder of its own under the system temp directory. Elsewhere executors
+    would each write to their own disk, so the setting is required.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
         spark.sparkContext.setCheckpointDir(current)
         return current
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="eventide-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)

@@ -9,6 +9,7 @@ previous snapshot readable.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Sequence
 
@@ -33,6 +34,52 @@ def snapshot_ids(spark: SparkSession, root: str) -> list[int]:
     return sorted(done)
 
 
+def stream_id(spark: SparkSession, checkpoint_dir: str) -> str:
+    """The id that Spark gave the query of this checkpoint; a new checkpoint has another one."""
+    line = spark.read.text(os.path.join(checkpoint_dir, "metadata")).first()[0]
+    return json.loads(line)["id"]
+
+
+class BatchSnapshots:
+    """Snapshots of a table that a stream rewrites, each knowing which micro-batch made it.
+
+    Numbers count up whatever the stream's own batch numbers do. A batch is known by stream and number together, so
+    a replayed one is recognised and the first batch of a new checkpoint is not mistaken for an old one.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+
+    def _path(self, number: int) -> str:
+        return os.path.join(self.root, f"snapshot={number}")
+
+    def _read(self, number: int) -> DataFrame:
+        return self.spark.read.parquet(os.path.join(self._path(number), "rows"))
+
+    def _last(self) -> tuple[int, str]:
+        """Number and batch of the newest complete snapshot; the marker is written after the rows."""
+        ids = snapshot_ids(self.spark, self.root)
+        return (ids[-1], self.spark.read.text(self._path(ids[-1])).first()[0]) if ids else (-1, "")
+
+    def read(self, before: str | None = None) -> DataFrame | None:
+        """The newest table, or the one that batch ``before`` started from."""
+        number, batch = self._last()
+        if before is not None and batch == before:
+            number -= 1
+        return self._read(number) if number >= 0 else None
+
+    def holds(self, batch: str) -> bool:
+        return self._last()[1] == batch
+
+    def write(self, table: DataFrame, batch: str) -> DataFrame:
+        """Add the table as the newest snapshot; leftovers of a failed attempt are replaced."""
+        number = self._last()[0] + 1
+        table.write.mode("overwrite").parquet(os.path.join(self._path(number), "rows"))
+        mark = self.spark.createDataFrame([(batch,)], "batch string").coalesce(1)
+        mark.write.mode("append").text(self._path(number))
+        return self._read(number)
+
+
 class KeyedSnapshotTable:
     def __init__(self, spark: SparkSession, root: str, key: Sequence[str], order: Sequence[str]):
         self.spark, self.root, self.key, self.order = spark, root, list(key), list(order)
@@ -47,10 +94,13 @@ class KeyedSnapshotTable:
         return self.spark.read.parquet(os.path.join(self.root, f"snapshot={snaps[-1]}"))
 
     def upsert(self, batch: DataFrame) -> None:
-        """Merge ``batch`` into the newest snapshot and write the result as the next snapshot."""
+        """Merge ``batch`` into the newest snapshot and write the result as the next one.
+
+        What a failed write left under that number is incomplete and is replaced.
+        """
         snaps = self._snapshots()
         cur = self.read()
         merged = batch if cur is None else cur.unionByName(batch)
         merged = latest_per_key(merged, self.key, self.order).select(*batch.columns)
         nxt = (snaps[-1] + 1) if snaps else 0
-        merged.write.mode("error").parquet(os.path.join(self.root, f"snapshot={nxt}"))
+        merged.write.mode("overwrite").parquet(os.path.join(self.root, f"snapshot={nxt}"))

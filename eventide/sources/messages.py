@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 def is_json_object(value: Column) -> Column:
     """True when the text parses as a JSON object (not an array, scalar or broken text).
 
-    Valid JSON whose first non-blank character is ``{`` is an object, so no
-    schema of the parsed value has to be computed.
+    The parsers ignore what follows a complete value, so the text is read as the
+    only element of an array and as the only member of an object: text after the
+    value breaks at least one of them. Repeated members are allowed.
     """
-    return F.coalesce(value.rlike(r"^\s*\{") & F.try_parse_json(value).isNotNull(), F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    member = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), value, F.lit("}")))) == 1
+    return F.coalesce(value.rlike(r"^\s*\{") & alone & member, F.lit(False))
 
 
 def decode_json_messages(df: DataFrame, schema: str, value_col: str = "value") -> DataFrame:

@@ -3,20 +3,18 @@
 A board never needs more than its top ``n`` rows, so the stored table is the
 boards themselves: each micro-batch unions its battle rows with the stored
 entries of the groups it touches, re-ranks those groups and replaces their
-rows. Copies of a battle (same ``log_id``) are merged. Snapshots are named by
-batch id, so a replayed batch is skipped.
+rows. Copies of a battle (same ``log_id``) are merged. Snapshots name their
+batch, so a replayed one is skipped.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.columns import local_day, norm_action
 from eventide.operators.rank import top_n
-from eventide.sinks.keyed import snapshot_ids
+from eventide.sinks.keyed import BatchSnapshots, stream_id
 
 GROUP = ["game_id", "policy_id", "day"]
 BOARD_COLUMNS = ["game_id", "policy_id", "day", "rank", "log_id", "uin", "score", "event_time"]
@@ -24,18 +22,14 @@ BOARD_COLUMNS = ["game_id", "policy_id", "day", "rank", "log_id", "uin", "score"
 
 class DailyBoardSink:
     def __init__(self, spark: SparkSession, root: str, n: int = 5):
-        self.spark, self.root, self.n = spark, root, n
-
-    def _latest(self):
-        ids = snapshot_ids(self.spark, self.root)
-        if not ids:
-            return None, None
-        return ids[-1], self.spark.read.parquet(os.path.join(self.root, f"snapshot={ids[-1]}"))
+        self.n = n
+        self.boards = BatchSnapshots(spark, root)
 
-    def apply(self, actions: DataFrame, batch_id: int) -> None:
-        last, boards = self._latest()
-        if last is not None and batch_id <= last:
+    def apply(self, actions: DataFrame, batch_id: int, stream: str = "") -> None:
+        name = f"{stream}:{batch_id}"
+        if self.boards.holds(name):
             return
+        boards = self.boards.read()
         b = actions.where((norm_action("action") == "battle_end") & F.col("score").isNotNull())
         b = b.select("game_id", "policy_id", local_day("event_time").alias("day"), "log_id", "uin", "score",
                      "event_time")
@@ -48,17 +42,17 @@ class DailyBoardSink:
         fresh = top_n(b, GROUP, [F.col("score").desc(), F.col("event_time").desc(), F.col("log_id").desc()], self.n)
         fresh = fresh.withColumn("rank", F.col("rank").cast("int")).select(*BOARD_COLUMNS)
         table = fresh if boards is None else kept.select(*BOARD_COLUMNS).unionByName(fresh)
-        table.write.mode("error").parquet(os.path.join(self.root, f"snapshot={batch_id}"))
+        self.boards.write(table, name)
 
     def read(self) -> DataFrame | None:
-        return self._latest()[1]
+        return self.boards.read()
 
 
 def run_daily_boards(spark: SparkSession, source_dir: str, schema, root: str, checkpoint_dir: str,
                      max_files_per_trigger: int = 1) -> DailyBoardSink:
     sink = DailyBoardSink(spark, root)
     s = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
-    q = (s.writeStream.foreachBatch(sink.apply).option("checkpointLocation", checkpoint_dir)
+    q = (s.writeStream.foreachBatch(lambda df, n: sink.apply(df, n, stream_id(spark, checkpoint_dir))).option("checkpointLocation", checkpoint_dir)
          .trigger(availableNow=True).start())
     q.awaitTermination()
     if q.exception() is not None:

@@ -145,7 +145,7 @@ def attach_rules_stream(spark: SparkSession, source_dir: str, schema: T.StructTy
                 & (versions["valid_to"].isNull() | (rows["recv_time"] < versions["valid_to"])))
         out = rows.join(versions, cond, "left").select(rows["log_id"], rows["feed_key"], "recv_time", "data_id",
                                                       "owner")
-        out.write.mode("append").parquet(os.path.join(target_dir, f"batch={batch_id}"))
+        out.write.mode("overwrite").parquet(os.path.join(target_dir, f"batch={batch_id}"))  # a replay replaces its rows
 
     s = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
     _run(s.dropDuplicates(["log_id"]).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)

@@ -16,40 +16,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.plans.clicks import click_counts_by_hour, rank_hourly
-from eventide.sinks.keyed import snapshot_ids
+from eventide.sinks.keyed import BatchSnapshots, stream_id
 
 
 class HourlyRankingSink:
     def __init__(self, spark: SparkSession, root: str, n: int = 3):
         self.spark, self.root, self.n = spark, root, n
-        self.counts_dir = os.path.join(root, "counts")
-        self.ranks_dir = os.path.join(root, "ranking")
+        self.counts = BatchSnapshots(spark, os.path.join(root, "counts"))
+        self.ranks = BatchSnapshots(spark, os.path.join(root, "ranking"))
 
-    def _latest(self, folder: str) -> tuple[int | None, DataFrame | None]:
-        ids = snapshot_ids(self.spark, folder)
-        if not ids:
-            return None, None
-        return ids[-1], self.spark.read.parquet(os.path.join(folder, f"snapshot={ids[-1]}"))
+    def apply(self, messages: DataFrame, batch_id: int, stream: str = "") -> None:
+        """``foreachBatch`` body: fold one micro-batch of raw messages into both tables.
 
-    def apply(self, messages: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` body: fold one micro-batch of raw messages into both tables."""
-        last, counts = self._latest(self.counts_dir)
-        if last is not None and batch_id <= last:
+        A crash can come between the two writes. The replay then finds the counts done and only ranks.
+        """
+        name = f"{stream}:{batch_id}"
+        if self.ranks.holds(name):
             return
         batch = click_counts_by_hour(messages)
-        merged = batch if counts is None else counts.unionByName(batch)
-        merged = merged.groupBy("datetime_hour", "product_id").agg(F.sum("user_cnt").alias("user_cnt"))
-        merged.write.mode("error").parquet(os.path.join(self.counts_dir, f"snapshot={batch_id}"))
-        stored = self.spark.read.parquet(os.path.join(self.counts_dir, f"snapshot={batch_id}"))
+        if self.counts.holds(name):
+            stored = self.counts.read()
+        else:
+            counts = self.counts.read()
+            merged = batch if counts is None else counts.unionByName(batch)
+            merged = merged.groupBy("datetime_hour", "product_id").agg(F.sum("user_cnt").alias("user_cnt"))
+            stored = self.counts.write(merged, name)
         touched = batch.select("datetime_hour").distinct()
         fresh = rank_hourly(stored.join(touched, "datetime_hour", "left_semi"), self.n)
-        _, ranks = self._latest(self.ranks_dir)
+        ranks = self.ranks.read()
         kept = None if ranks is None else ranks.join(touched, "datetime_hour", "left_anti")
-        table = fresh if kept is None else kept.unionByName(fresh)
-        table.write.mode("error").parquet(os.path.join(self.ranks_dir, f"snapshot={batch_id}"))
+        self.ranks.write(fresh if kept is None else kept.unionByName(fresh), name)
 
     def read(self) -> DataFrame | None:
-        return self._latest(self.ranks_dir)[1]
+        return self.ranks.read()
 
 
 def run_hourly_ranking(spark: SparkSession, source_dir: str, schema, root: str, checkpoint_dir: str,
@@ -57,7 +56,7 @@ def run_hourly_ranking(spark: SparkSession, source_dir: str, schema, root: str,
     """Consume new message files with ``availableNow`` and keep the ranking tables under ``root`` current."""
     sink = HourlyRankingSink(spark, root)
     s = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
-    q = (s.select("value").writeStream.foreachBatch(sink.apply).option("checkpointLocation", checkpoint_dir)
+    q = (s.select("value").writeStream.foreachBatch(lambda df, n: sink.apply(df, n, stream_id(spark, checkpoint_dir))).option("checkpointLocation", checkpoint_dir)
          .trigger(availableNow=True).start())
     q.awaitTermination()
     if q.exception() is not None:
