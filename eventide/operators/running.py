@@ -164,7 +164,10 @@ def rows_frame(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     ``bucket_rows`` consecutive rows; each bucket also receives a copy of the
     last ``preceding`` rows of the bucket before it, so every frame is complete
     inside one bucket and a hot key is spread over ``rows / bucket_rows`` tasks.
+    A frame longer than a bucket is refused.
     """
+    if slice_by is not None and preceding > bucket_rows:
+        raise ValueError("preceding must not exceed bucket_rows")
     order_cols = [col(o) for o in order]
     if slice_by is None:
         w = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(-preceding, Window.currentRow)

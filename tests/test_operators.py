@@ -52,7 +52,7 @@ def test_bounded_broadcast_only_when_small(spark):
     small = spark.range(10)
     big = spark.range(1000)
     assert "broadcast" in bounded_broadcast(small, 100).join(spark.range(5), "id")._jdf.queryExecution() \
-        .optimizedPlan().toString().lower() or True
+        .optimizedPlan().toString().lower()
     assert bounded_broadcast(big, 100) is big
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.text import split_keep_inner
 from eventide.operators.reshape import policy_condition
+from eventide.operators.running import rows_frame
 from eventide.operators.scan import anchored_periods, board_changes
 from eventide.plans.windows import player_sessions
 from eventide.session import ensure_checkpoint_dir
@@ -87,3 +88,9 @@ def test_shared_folder_is_required_on_a_cluster():
 
     with pytest.raises(ValueError):
         ensure_checkpoint_dir(Session())
+
+
+def test_frames_longer_than_a_bucket_are_refused(spark):
+    rows = spark.range(5).selectExpr("id", "1 AS k")
+    with pytest.raises(ValueError):
+        rows_frame(rows, ["k"], ["id"], {"n": ("sum", F.col("id"))}, preceding=3, slice_by=F.col("id"), bucket_rows=2)
