@@ -114,9 +114,10 @@ def first_seen(df: DataFrame, keys: Sequence[str], value: Column, order: Sequenc
 
     Summing the flag over ``W`` gives an exact running distinct count. Exact
     copies of a row tie in ``order`` and are all flagged alike, so copies may be
-    removed before or after this step.
+    removed before or after this step. Rows without a value need no rank and are spread over all tasks.
     """
-    w = Window.partitionBy(*keys, value).orderBy(*[col(o) for o in order])
+    spread = F.when(value.isNull(), F.xxhash64(*[col(o) for o in order]))
+    w = Window.partitionBy(*keys, value, spread).orderBy(*[col(o) for o in order])
     return df.withColumn(flag, value.isNotNull() & (F.rank().over(w) == 1))
 
 

@@ -131,7 +131,7 @@ SELECT channel, {norm('action')} AS action, count(*) AS events FROM {ACTIONS} GR
 def page_view_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total page views over the whole log (one row)."""
     a = actions(spark, base_dir, ["log_id", "action"])
-    return a.agg(F.count_if(norm_action("action") == "page_view").alias("pv"))
+    return a.where(norm_action("action") == "page_view").agg(F.count("*").alias("pv"))
 
 
 PAGE_VIEW_COUNT_SQL = f"SELECT count(*) FILTER (WHERE {norm('action')} = 'page_view') AS pv FROM {ACTIONS}"

@@ -36,22 +36,15 @@ def _pc(spark, base_dir):
     return p, c
 
 
-def _penalty_first(c: DataFrame, p: DataFrame):
-    return (p["penalty_ts"] <= c["complaint_ts"]) & (c["complaint_ts"] < p["penalty_ts"] + F.lit(PENALTY_TTL))
-
-
-def _complaint_first(c: DataFrame, p: DataFrame):
-    return (c["complaint_ts"] < p["penalty_ts"]) & (p["penalty_ts"] < c["complaint_ts"] + F.lit(COMPLAINT_TTL))
-
-
-def _key_eq(c: DataFrame, p: DataFrame):
-    return (c["game_id"] == p["game_id"]) & (c["user_id"] == p["user_id"])
+def _within(c: DataFrame, p: DataFrame, before: int, after: int, how: str) -> DataFrame:
+    """Complaints from ``before`` seconds ahead of a penalty of the player to ``after`` seconds past it."""
+    return interval_join(c, p, KEY, F.col("complaint_ts"), F.col("penalty_ts"), before, after, how)
 
 
 def complaint_penalty_cached_inner(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each complaint or penalty paired with every live earlier row of the other feed (same player and game)."""
     p, c = _pc(spark, base_dir)
-    j = c.join(p, _key_eq(c, p) & (_penalty_first(c, p) | _complaint_first(c, p)), "inner")
+    j = _within(c, p, COMPLAINT_TTL - 1, PENALTY_TTL - 1, "inner")
     return j.select(c["game_id"], c["user_id"], "complaint_ts", "penalty_ts", "policy_id", "path")
 
 
@@ -65,7 +58,7 @@ FROM {COM_SQL} c JOIN {PEN_SQL} p ON c.game_id = p.game_id AND c.user_id = p.use
 def complaint_penalty_cached_left(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each complaint with the penalties still cached when it arrives, or alone with nulls."""
     p, c = _pc(spark, base_dir)
-    j = c.join(p, _key_eq(c, p) & _penalty_first(c, p), "left")
+    j = _within(c, p, 0, PENALTY_TTL - 1, "left")
     return j.select(c["game_id"], c["user_id"], "complaint_ts", "path", "penalty_ts", "policy_id")
 
 
@@ -79,12 +72,12 @@ FROM {COM_SQL} c LEFT JOIN {PEN_SQL} p ON c.game_id = p.game_id AND c.user_id =
 def complaint_penalty_cached_full(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cached pairs plus one padded row per arrival that found no live partner at that moment."""
     p, c = _pc(spark, base_dir)
-    pairs = c.join(p, _key_eq(c, p) & (_penalty_first(c, p) | _complaint_first(c, p)), "inner").select(
+    pairs = _within(c, p, COMPLAINT_TTL - 1, PENALTY_TTL - 1, "inner").select(
         c["game_id"], c["user_id"], "complaint_ts", "path", "penalty_ts", "policy_id")
-    lone_c = c.join(p, _key_eq(c, p) & _penalty_first(c, p), "left_anti").select(
+    lone_c = _within(c, p, 0, PENALTY_TTL - 1, "left_anti").select(
         "game_id", "user_id", "complaint_ts", "path", F.lit(None).cast("long").alias("penalty_ts"),
         F.lit(None).cast("string").alias("policy_id"))
-    lone_p = p.join(c, _key_eq(c, p) & _complaint_first(c, p), "left_anti").select(
+    lone_p = interval_join(p, c, KEY, F.col("penalty_ts"), F.col("complaint_ts"), -1, COMPLAINT_TTL - 1, "left_anti").select(
         "game_id", "user_id", F.lit(None).cast("long").alias("complaint_ts"), F.lit(None).cast("string").alias("path"),
         "penalty_ts", "policy_id")
     return pairs.unionByName(lone_c).unionByName(lone_p)
@@ -109,9 +102,7 @@ def penalty_delayed_left(spark: SparkSession, base_dir: str, delay: int = 3600,
                          ) -> DataFrame:
     """Each penalty, after waiting ``delay``, joined with the complaints cached by then, or alone."""
     p, c = _pc(spark, base_dir)
-    due = p["penalty_ts"] + F.lit(delay)
-    j = p.join(c, _key_eq(c, p) & (c["complaint_ts"] <= due) & (due < c["complaint_ts"] + F.lit(complaint_ttl)),
-               "left")
+    j = interval_join(p, c, KEY, F.col("penalty_ts") + F.lit(delay), F.col("complaint_ts"), 0, complaint_ttl - 1, "left")
     return j.select(p["game_id"], p["user_id"], "penalty_ts", "policy_id", "complaint_ts", "path")
 
 

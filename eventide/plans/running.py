@@ -22,8 +22,12 @@ ORDER = ["event_time", "log_id"]
 
 def policy_running_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running row count and score / amount sums per game, policy and local day."""
-    a = actions(spark, base_dir, ["log_id", "game_id", "policy_id", "event_time", "score", "amount"], dedup=False)
-    a = a.withColumn("day", local_day("event_time"))
+    return running_counts(actions(spark, base_dir, ["log_id", "game_id", "policy_id", "event_time", "score", "amount"], dedup=False))
+
+
+def running_counts(rows: DataFrame) -> DataFrame:
+    """The running counts of given action rows, copies among them counted once."""
+    a = rows.withColumn("day", local_day("event_time"))
     out = running(a, ["game_id", "policy_id", "day"], ORDER, {
         "row_cnt": ("count", F.lit(1)),
         "score_sum": ("sum", F.col("score")),

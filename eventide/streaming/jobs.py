@@ -65,10 +65,11 @@ def archive_clicks(spark: SparkSession, source_dir: str, schema: T.StructType, t
                    checkpoint_dir: str, max_files_per_trigger: int = 1, fmt: str = "parquet") -> None:
     """Stream decoded click messages into ``target_dir`` partitioned by dt / h / m (UTC+8 wall time).
 
-    ``fmt`` is the file format of the sink (``parquet`` or ``orc``).
+    ``fmt`` is the file format of the sink (``parquet`` or ``orc``). Rows of one minute go to one task, so a batch
+    writes one file per folder.
     """
     s = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
-    q = (decoded_clicks(s).writeStream.format(fmt).partitionBy("dt", "h", "m").option("path", target_dir)
+    q = (decoded_clicks(s).repartition("dt", "h", "m").writeStream.format(fmt).partitionBy("dt", "h", "m").option("path", target_dir)
          .option("checkpointLocation", checkpoint_dir).outputMode("append").trigger(availableNow=True).start())
     _run(q)
 
@@ -116,10 +117,11 @@ def running_counts_by_key(spark: SparkSession, lines_dir: str, parse, keys: list
 
 def append_stream_to_jdbc(spark: SparkSession, source_dir: str, schema: T.StructType, url: str, table: str,
                           checkpoint_dir: str, max_files_per_trigger: int = 1) -> None:
-    """Append each micro-batch of new rows to a database table, skipping batches already recorded there."""
+    """Append each micro-batch of new rows to a database table, skipping batches of this stream recorded there."""
     from eventide.sinks.jdbc import append_jdbc_once
+    from eventide.sinks.keyed import stream_id
     s = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
-    q = (s.writeStream.foreachBatch(lambda df, bid: append_jdbc_once(df, bid, url, table))
+    q = (s.writeStream.foreachBatch(lambda df, n: append_jdbc_once(df, stream_id(spark, checkpoint_dir), n, url, table))
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     _run(q)
 

@@ -1,12 +1,9 @@
-"""Stream form of payment / receipt matching: two streams keyed by transaction id, each pair emitted once.
+"""Stream form of payment / receipt matching: two streams keyed by transaction id.
 
-The n-th payment of a transaction (by ts, order_id) pairs with its n-th receipt
-(by ts, pay_channel), whichever arrives first. A pair is final once both of
-its rows are older than the event-time watermark: under the watermark's
-bounded delay no earlier row of that transaction can still arrive, so the
-pairing cannot change. Unmatched rows wait in keyed state; an event-time
-timeout re-checks a key when the watermark passes its oldest waiting row.
-The result therefore does not depend on arrival order or batch boundaries.
+The n-th payment of a transaction (by ts, order_id) pairs with its n-th receipt (by ts, pay_channel), whichever arrives
+first. No delay is assumed: the state keeps the few rows of each transaction, and a row that arrives late can change
+earlier pairs. Changed pairs are written again with a higher version, and readers take the newest version of each. The
+result therefore does not depend on arrival order or batch boundaries, and pairs appear as soon as both rows are there.
 """
 
 from __future__ import annotations
@@ -16,70 +13,56 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-PAIRS = T.StructType([T.StructField("tx_id", T.StringType()), T.StructField("order_id", T.LongType()),
-                      T.StructField("pay_ts", T.LongType()), T.StructField("receipt_ts", T.LongType()),
-                      T.StructField("pay_channel", T.StringType())])
-STATE = T.StructType([T.StructField("pays", T.ArrayType(T.ArrayType(T.LongType()))),
-                      T.StructField("receipts", T.ArrayType(T.StructType([
-                          T.StructField("ts", T.LongType()), T.StructField("channel", T.StringType())])))])
+from eventide.operators.joins import latest_per_key
 
+PAIRS = "tx_id string, order_id long, pay_ts long, receipt_ts long, pay_channel string, n long, version long"
+STATE = "pay_ts array<long>, order_id array<long>, receipt_ts array<long>, pay_channel array<string>"
 
-def _match(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    tx = key[0]
-    if state.exists:
-        pays_s, recs_s = state.get
-        pays = [tuple(p) for p in pays_s]
-        recs = [(r[0], r[1]) if not isinstance(r, dict) else (r["ts"], r["channel"]) for r in recs_s]
-    else:
-        pays, recs = [], []
-    if not state.hasTimedOut:
-        for pdf in batches:
-            for side, ts, oid, ch in zip(pdf["side"], pdf["ts"], pdf["order_id"], pdf["pay_channel"]):
-                if side == "pay":
-                    pays.append((int(ts), int(oid)))
-                else:
-                    recs.append((int(ts), ch))
+
+def _match(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    pay_ts, orders, receipt_ts, channels = map(list, state.get) if state.exists else ([], [], [], [])
+    pays, receipts = list(zip(pay_ts, orders)), list(zip(receipt_ts, channels))
+    before = list(zip(pays, receipts))
+    for batch in batches:
+        for side, ts, order_id, channel in zip(batch["side"], batch["ts"], batch["number"], batch["pay_channel"]):
+            if side == "pay":
+                pays.append((int(ts), int(order_id)))
+            else:
+                receipts.append((int(ts), channel))
     pays.sort()
-    recs.sort(key=lambda r: (r[0], r[1]))
-    wm_s = state.getCurrentWatermarkMs() // 1000
-    out = []
-    while pays and recs and pays[0][0] < wm_s and recs[0][0] < wm_s:
-        (pts, oid), (rts, ch) = pays.pop(0), recs.pop(0)
-        out.append((tx, oid, pts, rts, ch))
-    if pays or recs:
-        state.update(([list(p) for p in pays], [{"ts": r[0], "channel": r[1]} for r in recs]))
-        oldest = min([p[0] for p in pays] + [r[0] for r in recs])
-        state.setTimeoutTimestamp(max(oldest + 1, wm_s + 1) * 1000)
-    else:
-        state.remove()
-    yield pd.DataFrame(out, columns=[f.name for f in PAIRS.fields])
+    receipts.sort(key=lambda r: (r[0], r[1] is not None, r[1]))
+    version = len(pays) + len(receipts)  # grows with every row of the transaction
+    state.update(tuple([row[i] for row in rows] for rows in (pays, receipts) for i in (0, 1)))
+    changed = [
+        (key[0], pay[1], pay[0], receipt[0], receipt[1], n, version)
+        for n, (pay, receipt) in enumerate(zip(pays, receipts))
+        if n >= len(before) or before[n] != (pay, receipt)
+    ]
+    yield pd.DataFrame(changed, columns=[field.split()[0] for field in PAIRS.split(", ")])
 
 
-def match_streams(payments: DataFrame, receipts: DataFrame, delay: str) -> DataFrame:
-    """Pairs from a payment stream (tx_id, order_id, ts) and a receipt stream (tx_id, pay_channel, ts)."""
-    # one watermark per feed: Spark keeps the slower feed's (the minimum), so a feed that runs ahead
-    # does not make the other feed's rows late
-    p = payments.select("tx_id", F.lit("pay").alias("side"), "ts", "order_id",
-                        F.lit(None).cast("string").alias("pay_channel"), F.timestamp_seconds("ts").alias("event_time"))
-    r = receipts.select("tx_id", F.lit("receipt").alias("side"), "ts", F.lit(None).cast("long").alias("order_id"),
-                        "pay_channel", F.timestamp_seconds("ts").alias("event_time"))
-    u = p.withWatermark("event_time", delay).unionByName(r.withWatermark("event_time", delay))
-    u = u.where(F.col("tx_id").isNotNull() & (F.col("tx_id") != ""))
-    return u.groupBy("tx_id").applyInPandasWithState(_match, PAIRS, STATE, "append",
-                                                     GroupStateTimeout.EventTimeTimeout)
+def match_streams(payments: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Versions of pairs from a payment stream (tx_id, order_id, ts) and a receipt stream (tx_id, pay_channel, ts)."""
+    p = payments.select("tx_id", F.lit("pay").alias("side"), "ts", F.col("order_id").alias("number"),
+                        F.lit(None).cast("string").alias("pay_channel"))
+    r = receipts.select("tx_id", F.lit("receipt").alias("side"), "ts", F.lit(0).cast("long").alias("number"), "pay_channel")
+    return p.unionByName(r).where("tx_id != ''").groupBy("tx_id").applyInPandasWithState(
+        _match, PAIRS, STATE, "append", GroupStateTimeout.NoTimeout)
 
 
 def run_reconcile(spark: SparkSession, orders_dir: str, receipts_dir: str, order_schema, receipt_schema,
-                  target_dir: str, checkpoint_dir: str, delay: str = "1 hour"):
+                  target_dir: str, checkpoint_dir: str) -> None:
+    """Match what is new in both folders; ``read_pairs`` returns the pairs."""
     orders = spark.readStream.schema(order_schema).option("maxFilesPerTrigger", 1).parquet(orders_dir)
     recs = spark.readStream.schema(receipt_schema).option("maxFilesPerTrigger", 1).parquet(receipts_dir)
-    pairs = match_streams(orders.where(F.col("event_type") == "pay"), recs, delay)
+    pairs = match_streams(orders.where(F.col("event_type") == "pay"), recs)
     q = (pairs.writeStream.format("parquet").option("path", target_dir).option("checkpointLocation", checkpoint_dir)
          .outputMode("append").trigger(availableNow=True).start())
     q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
-    return q
+
+
+def read_pairs(spark: SparkSession, target_dir: str) -> DataFrame:
+    """Every pair once, as matched from all rows so far."""
+    return latest_per_key(spark.read.parquet(target_dir), ["tx_id", "n"], ["version"]).drop("n", "version")

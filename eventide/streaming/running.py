@@ -1,61 +1,52 @@
-"""Stream form of per-event running counts: every row is emitted once, with totals kept in keyed state.
+"""Stream form of per-event running counts: a table that equals the table form after every batch.
 
-State per (game_id, policy_id) is the current local day and that day's row
-count, score sum and amount sum; a row of a later day clears it. Rows of one
-key are processed in (event_time, log_id) order within each micro-batch, so
-the output equals the table form when each key's rows arrive in event order.
-Copies of a record are dropped by stream de-duplication first.
+A row that arrives late changes the counts of later rows of its day. Each micro-batch is therefore stored by local day,
+and the days it touches are computed again from all their stored rows and replaced in the output.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
 
-import pandas as pd
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventide.functions.columns import local_day
+from eventide.plans.running import running_counts
+from eventide.sinks.keyed import stream_id
 
-OUTPUT = T.StructType([
-    T.StructField("log_id", T.LongType()), T.StructField("game_id", T.StringType()),
-    T.StructField("policy_id", T.LongType()), T.StructField("day", T.DateType()),
-    T.StructField("row_cnt", T.LongType()), T.StructField("score_sum", T.LongType()),
-    T.StructField("amount_sum", T.LongType())])
-STATE = T.StructType([T.StructField("dayn", T.IntegerType()), T.StructField("rows", T.LongType()),
-                      T.StructField("score", T.LongType()), T.StructField("amount", T.LongType())])
-
-
-def _step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    dayn, rows, score, amount = state.get if state.exists else (None, 0, 0, 0)
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["event_time", "log_id"], kind="stable")
-    out_cnt, out_score, out_amount = [], [], []
-    for d, s, a in zip(pdf["_dayn"].tolist(), pdf["score"].tolist(), pdf["amount"].tolist()):
-        if d != dayn:
-            dayn, rows, score, amount = d, 0, 0, 0
-        rows += 1
-        score += 0 if pd.isna(s) else int(s)
-        amount += 0 if pd.isna(a) else int(a)
-        out_cnt.append(rows)
-        out_score.append(score)
-        out_amount.append(amount)
-    state.update((int(dayn), int(rows), int(score), int(amount)))
-    yield pd.DataFrame({"log_id": pdf["log_id"].astype("int64"), "game_id": pdf["game_id"],
-                        "policy_id": pdf["policy_id"], "day": pdf["day"], "row_cnt": out_cnt,
-                        "score_sum": out_score, "amount_sum": out_amount})
+INPUT = ["log_id", "game_id", "policy_id", "event_time", "score", "amount"]
 
 
 def stream_policy_running_counts(spark: SparkSession, source_dir: str, schema: T.StructType, target_dir: str,
                                  checkpoint_dir: str, max_files_per_trigger: int = 1) -> None:
+    """Keep running counts of the actions arriving in ``source_dir``; ``read_policy_running_counts`` returns them.
+
+    A replayed batch replaces its own rows and recomputes the same days, so a crash at any point is mended by the
+    restart. Copies count once, however late they arrive. Rows without a time are kept as a day of their own.
+    """
+    rows_dir, counts_dir = (os.path.join(target_dir, n) for n in ("rows", "counts"))
+
+    def apply(batch: DataFrame, number: int) -> None:
+        own = os.path.join(rows_dir, f"stream={stream_id(spark, checkpoint_dir)}", f"batch={number}")
+        day = F.coalesce(local_day("event_time").cast("string"), F.lit("none"))
+        batch.select(*INPUT, day.alias("stored_day")).write.partitionBy("stored_day").mode("overwrite").parquet(own)
+        stored = spark.read.schema(_schema(schema)).option("basePath", rows_dir).parquet(rows_dir)
+        touched = spark.read.schema("stored_day string").parquet(own).distinct()
+        counts = running_counts(stored.join(touched, "stored_day", "left_semi").select(*INPUT))
+        (counts.withColumn("stored_day", F.coalesce(F.col("day").cast("string"), F.lit("none")))
+         .write.partitionBy("stored_day").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(counts_dir))
+
     s = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
-    s = s.dropDuplicates(["log_id"]).select("log_id", "game_id", "policy_id", "event_time", "score", "amount")
-    s = s.withColumn("day", local_day("event_time")).withColumn("_dayn", F.unix_date(F.col("day")))
-    out = s.groupBy("game_id", "policy_id").applyInPandasWithState(
-        _step, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout)
-    q = (out.writeStream.format("parquet").option("path", target_dir).option("checkpointLocation", checkpoint_dir)
-         .outputMode("append").trigger(availableNow=True).start())
+    q = (s.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
+         .trigger(availableNow=True).start())
     q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
+
+
+def _schema(source: T.StructType) -> T.StructType:
+    return T.StructType([*(source[c] for c in INPUT), T.StructField("stored_day", T.StringType())])
+
+
+def read_policy_running_counts(spark: SparkSession, target_dir: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(target_dir, "counts")).drop("stored_day")

@@ -3,10 +3,14 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import types as T
 
+from eventide.sinks.jdbc import append_jdbc_once, read_jdbc
 from eventide.sources.messages import decode_csv_messages
 from eventide.streaming.jobs import archive_clicks, ingest_unique, read_archive
+from eventide.streaming.reconcile import read_pairs, run_reconcile
+from eventide.streaming.running import read_policy_running_counts, stream_policy_running_counts
 
 EPOCH = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 SCHEMA = T.StructType([T.StructField("log_id", T.LongType()), T.StructField("recv_time", T.TimestampType()),
@@ -60,3 +64,39 @@ def test_read_archive_schema(spark, tmp_path):
                               "product_id string, event_time timestamp, dt string, h string, m string") \
         .write.mode("append").partitionBy("dt", "h", "m").parquet(empty)
     assert read_archive(spark, empty).count() == 0
+
+
+def test_running_counts_take_in_late_rows(spark, tmp_path):
+    src, out, ckpt = (str(tmp_path / n) for n in ("src", "out", "ckpt"))
+    schema = T.StructType.fromDDL("log_id long, game_id string, policy_id long, event_time timestamp, score long, amount long")
+    rows = [(i, "g", 1, EPOCH + dt.timedelta(hours=h), i, None) for i, h in ((1, 0), (2, 24), (3, 1), (4, 25), (5, 24.5))]
+    for part in (rows[:2], rows[2:4], [rows[4], rows[0]]):     # ids 3 and 5 come late, id 1 comes again
+        _write(spark, part, schema, src)
+        stream_policy_running_counts(spark, src, schema, out, ckpt)
+    got = {r.log_id: (r.row_cnt, r.score_sum) for r in read_policy_running_counts(spark, out).collect()}
+    assert got == {1: (1, 1), 3: (2, 4), 2: (1, 2), 5: (2, 7), 4: (3, 11)}
+
+
+def test_receipts_match_in_any_order(spark, tmp_path):
+    pays, recs, out, ckpt = (str(tmp_path / n) for n in ("pays", "recs", "out", "ckpt"))
+    paid = T.StructType.fromDDL("order_id long, event_type string, tx_id string, ts long")
+    received = T.StructType.fromDDL("tx_id string, pay_channel string, ts long")
+    batches = [([(2, "pay", "t", 90_000)], [("t", "card", 95_000), ("u", "card", 1)]), ([(1, "pay", "t", 10)], [("t", None, 20), (None, "card", 5)])]
+    for payments, receipts in batches:                         # the earlier payment arrives a day late
+        _write(spark, payments, paid, pays)
+        _write(spark, receipts, received, recs)
+        run_reconcile(spark, pays, recs, paid, received, out, ckpt)
+    got = sorted(tuple(r) for r in read_pairs(spark, out).select("order_id", "pay_ts", "receipt_ts", "pay_channel").collect())
+    assert got == [(1, 10, 20, None), (2, 90_000, 95_000, "card")]
+
+
+def test_database_batches_are_known_by_stream(spark, tmp_path):
+    url = f"jdbc:derby:{tmp_path / 'db'};create=true"
+    rows = spark.createDataFrame([(1, "a"), (2, None)], "n long, s string")
+    assert append_jdbc_once(rows, "one", 0, url, "EVENTS")
+    assert not append_jdbc_once(rows, "one", 0, url, "EVENTS")
+    assert append_jdbc_once(rows, "two", 0, url, "EVENTS")
+    with pytest.raises(Exception):                             # the rows do not fit: neither they nor the mark stay
+        append_jdbc_once(rows.withColumn("extra", rows.n), "one", 1, url, "EVENTS")
+    assert append_jdbc_once(rows, "one", 1, url, "EVENTS")
+    assert read_jdbc(spark, url, "EVENTS").count() == 6
