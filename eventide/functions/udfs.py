@@ -1,15 +1,15 @@
 """Python user functions, for logic that built-in expressions do not cover.
 
-Each runs over Arrow batches (pandas UDFs) or per group (``applyInPandas``);
-the built-in equivalents in the jobs stay the fast path.
+Each runs over Arrow batches (pandas UDFs); the built-in equivalents in the
+jobs stay the fast path.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf, udtf
+from pyspark.sql.functions import pandas_udf
 
 
 @pandas_udf(T.DoubleType())
@@ -25,36 +25,7 @@ def upper_trim_udf(names: pd.Series) -> pd.Series:
     return names.str.strip(" \t\n\r\f\x0b").str.upper()
 
 
-class SplitWords:
-    """Table function: one (word, length) row per word split on a separator; nothing for empty input."""
-
-    def eval(self, text: str | None, sep: str = " "):
-        if not text:
-            return
-        for w in text.split(sep):
-            if w:
-                yield w, len(w)
-
-
 def register_udfs(spark: SparkSession) -> None:
     """Make the Python functions callable from SQL."""
     spark.udf.register("average_udaf", average_udaf)
     spark.udf.register("upper_trim", upper_trim_udf)
-    spark.udtf.register("split_words", udtf(SplitWords, returnType="word: string, word_len: int"))
-
-
-def top2_table_aggregate(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Table aggregate: the two largest values per group with their rank, duplicates kept (general form)."""
-    out_schema = ", ".join([f"{k} {df.schema[k].dataType.simpleString()}" for k in keys] +
-                           [f"{value} {df.schema[value].dataType.simpleString()}", "rank int"])
-
-    def top2(pdf: pd.DataFrame) -> pd.DataFrame:
-        top = pdf.dropna(subset=[value]).nlargest(2, value, keep="first")
-        top = top[keys + [value]].copy()
-        top["rank"] = range(1, len(top) + 1)
-        return top
-
-    return df.select(*keys, value).groupBy(*keys).applyInPandas(top2, out_schema)
-
-
-__all__ = ["average_udaf", "upper_trim_udf", "SplitWords", "register_udfs", "top2_table_aggregate"]

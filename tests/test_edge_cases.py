@@ -10,6 +10,7 @@ from eventide.operators.quality import violates
 from eventide.operators.running import first_seen, running
 from eventide.operators.scan import anchored_periods, board_changes, recent_distinct
 from eventide.operators.trailing import live_intervals, trailing_count, trailing_distinct
+from eventide.plans.quality import dq_constant_check
 from eventide.plans.windows import label_lateness
 
 EPOCH = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
@@ -105,10 +106,18 @@ def test_recent_distinct_fifo(spark):
     assert lists[9] == ["b", "c", "d", "e", "f", "g"]
 
 
-def test_constant_rule(spark):
-    df = spark.createDataFrame([("p1", "x"), ("p1", "x"), ("p2", "x"), ("p2", "y")], "p string, v string")
-    got = {r["p"]: r["n"] for r in df.groupBy("p").agg(F.count_distinct("v").alias("n")).collect()}
-    assert got == {"p1": 1, "p2": 2}
+def test_constant_rule(spark, tmp_path):
+    start = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    actions = [(i, start + dt.timedelta(seconds=s), "g", "login", c) for i, s, c in
+               ((1, 0, "x"), (2, 10, "x"), (3, 20, None), (4, 200, "x"), (5, 210, "y"))]
+    spark.createDataFrame(actions, "log_id long, recv_time timestamp, game_id string, action string, channel string") \
+        .write.parquet(str(tmp_path / "action_log.parquet"))
+    rules = [(1, "g|login", "me", start, [("channel", "unique_rule", "")])]
+    spark.createDataFrame(rules, "data_id long, feed_key string, owner string, updated_at timestamp, "
+                                 "rules array<struct<col_name: string, rule_type: string, content: string>>") \
+        .write.parquet(str(tmp_path / "quality_rules.parquet"))
+    got = [(r.col_name, r.distinct_values) for r in dq_constant_check(spark, str(tmp_path)).collect()]
+    assert got == [("channel", 2)]                             # only the second period holds two values
 
 
 def test_range_and_length_rules(spark):

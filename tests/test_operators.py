@@ -1,11 +1,9 @@
 """Generic operators on small rows built here (including nulls, empty fields and repeated keys)."""
 
-import datetime as dt
-
 from pyspark.sql import functions as F
 
 from eventide.functions.times import time_convert
-from eventide.functions.udfs import average_udaf, register_udfs, top2_table_aggregate
+from eventide.functions.udfs import average_udaf, register_udfs
 from eventide.operators.joins import bounded_broadcast, join_hot_split
 from eventide.operators.reshape import filter_predicate, parse_delimited, parse_envelope, redistribute
 from eventide.plans.cells import retain_cells
@@ -73,13 +71,7 @@ def test_python_functions(spark):
     df = spark.createDataFrame([("g", 1.0), ("g", 3.0), ("h", None), ("h", 5.0)], "k string, v double")
     got = {r.k: r.a for r in df.groupBy("k").agg(average_udaf("v").alias("a")).collect()}
     assert got == {"g": 2.0, "h": 5.0}
-    words = spark.sql("SELECT * FROM split_words('gg  wp ez', ' ')").collect()
-    assert [(r.word, r.word_len) for r in words] == [("gg", 2), ("wp", 2), ("ez", 2)]
-    assert spark.sql("SELECT * FROM split_words('', ' ')").count() == 0
     assert spark.sql("SELECT upper_trim('  ab c ') AS u").collect()[0].u == "AB C"
-    scores = spark.createDataFrame([("g", 5), ("g", 9), ("g", 9), ("h", 1), ("h", None)], "k string, s long")
-    top = sorted(tuple(r) for r in top2_table_aggregate(scores, ["k"], "s").collect())
-    assert top == [("g", 9, 1), ("g", 9, 2), ("h", 1, 1)]
 
 
 def test_retain_cells_ttl_and_deletes(spark):
@@ -95,8 +87,9 @@ def test_retain_cells_ttl_and_deletes(spark):
 
 def test_watermark_declares_event_time(spark):
     from eventide.functions.times import event_time
-    df = spark.createDataFrame([(dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc),)], "t timestamp")
-    assert event_time(df, "t", "10 seconds").count() == 1
+    df = spark.readStream.format("rate").load()                # Spark drops watermarks from batch plans
+    plan = event_time(df, "timestamp", "10 seconds")._jdf.queryExecution().analyzed().toString()
+    assert "EventTimeWatermark" in plan and "10 seconds" in plan
 
 
 def test_ext_map_rules(spark):
