@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from itertools import accumulate
 
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,12 @@ ORDER = {"assign": 0, "access": 1, "hex": 2, "random": 3}
 UNBROKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+")
 #: Prose has over three characters a token, random base64 or base62 text about one and a half.
 MAX_CHARS_PER_TOKEN = 2.0
-#: Known harmless random strings: digests of the usual lengths, UUIDs, plain numbers.
-KNOWN = re.compile(r"[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9+/_=-]+", re.I)
+#: Least length of a random string; from CORE characters on, short parts next to it are taken in to reach it.
+LEAST, CORE = 20, 6
+#: What a mark between parts counts against a random string, and how far its score may fall before it ends.
+PER_MARK, DROP = 1.0, 8.0
+#: Known harmless random strings: digests of the usual lengths and UUIDs, also as part of a path.
+KNOWN = re.compile(r"(?<![0-9a-z])(?:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{128}|[0-9a-f]{96}|[0-9a-f]{64}|[0-9a-f]{56}|[0-9a-f]{40}|[0-9a-f]{32})(?![0-9a-z])", re.I | re.A)
 MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])")
 MASK = "[SECRET]"
 
@@ -41,15 +46,63 @@ def base_spans(text: str) -> list[Span]:
     ]
 
 
-def random_spans(text: str, encode, taken: list[Span]) -> list[Span]:
-    """Long unbroken strings of letters and digits with few characters per token, outside the spans already taken."""
-    return [
-        (m.start(), m.end(), "random")
-        for m in UNBROKEN.finditer(text)
-        if MIXED.match(m[0]) and not KNOWN.fullmatch(m[0])
-        and not any(a < m.end() and m.start() < b for a, b, _ in taken)
-        and len(m[0]) <= MAX_CHARS_PER_TOKEN * len(encode(m[0]))
-    ]
+def random_parts(run: str, sizes: list[int]) -> list[tuple[int, int]]:
+    """Parts of an unbroken string that are random, whatever readable text stands around them.
+
+    ``sizes`` are the characters of its tokens. Short tokens add to a part's score; long ones and marks take from it.
+    A part starts where the score rises from zero, ends where it is highest, and then takes in the rest of its word.
+    """
+    ends = list(accumulate(sizes))
+    starts = [0, *ends[:-1]]
+    cores, first, last, total, best = [], 0, None, 0.0, 0.0
+    for i, n in enumerate(sizes):
+        total += MAX_CHARS_PER_TOKEN - n if run[starts[i]].isalnum() else -PER_MARK * n
+        if total > best:
+            best, last = total, i
+        elif total <= 0 or total < best - DROP:
+            cores += [(first, last)] if last is not None else []
+            first, last, total, best = i + 1, None, 0.0, 0.0
+    cores += [(first, last)] if last is not None else []
+
+    def grown(i: int, j: int, joins) -> tuple[int, int]:
+        while i and joins(i - 1):
+            i -= 1
+        while j + 1 < len(sizes) and joins(j + 1):
+            j += 1
+        return i, j
+
+    def same_word(i: int) -> bool:
+        return sizes[i] < 5 and run[starts[i]].isalnum()
+
+    def unreadable(i: int) -> bool:
+        return sizes[i] < (2 if run[starts[i]].isdigit() else 4)
+
+    found: list[tuple[int, int]] = []
+    for i, j in cores:
+        i, j = grown(i, j, same_word)
+        if CORE <= ends[j] - starts[i] < LEAST:
+            i, j = grown(i, j, unreadable)
+        start, end = starts[i], ends[j]
+        if found and start <= found[-1][1]:
+            start, end = found[-1][0], max(end, found.pop()[1])
+        found.append((start, end))
+    return [(a, b + len(run[b:]) - len(run[b:].lstrip("="))) for a, b in found if b - a >= LEAST and MIXED.match(run[a:b])]
+
+
+def random_spans(text: str, encode, lengths: dict[int, int], taken: list[Span]) -> list[Span]:
+    """Long strings of letters and digits with few characters per token, outside the spans already taken."""
+    found = []
+    for m in UNBROKEN.finditer(text):
+        if not MIXED.match(m[0]):
+            continue
+        at = m.start()
+        known = [(m.start() + k.start(), m.start() + k.end()) for k in KNOWN.finditer(m[0])]
+        for start, end in sorted([*known, *((a, b) for a, b, _ in taken if a < m.end() and m.start() < b), (m.end(), m.end())]):
+            run = text[at:start]
+            if len(run) >= LEAST and MIXED.match(run):
+                found += [(at + a, at + b, "random") for a, b in random_parts(run, [lengths[t] for t in encode(run)])]
+            at = max(at, end)
+    return found
 
 
 def masked(text: str, spans: list[Span]) -> str:
@@ -73,12 +126,13 @@ def find_secrets(docs: DataFrame, rank_path: str | None = None, mask: bool = Fal
 
     def prepare():
         encode = tiktoken.Encoding("scan", pat_str=PATTERN, mergeable_ranks=ranks.value, special_tokens={}).encode_ordinary
+        lengths = {rank: len(token) for token, rank in ranks.value.items()}
 
         def run(texts: list[str]) -> dict[str, list]:
             found = []
             for text in texts:
                 base = base_spans(text)
-                found.append(sorted(base + random_spans(text, encode, base), key=lambda s: (s[0], ORDER[s[2]])))
+                found.append(sorted(base + random_spans(text, encode, lengths, base), key=lambda s: (s[0], ORDER[s[2]])))
             out = {"found": [[{"start": a, "end": b, "kind": k} for a, b, k in spans] for spans in found]}
             return out | {"clean": [masked(*x) for x in zip(texts, found)]} if mask else out
 

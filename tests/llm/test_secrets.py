@@ -32,3 +32,13 @@ def test_spans_masks_and_digest(spark, tmp_path):
     assert clean[1] == "my [SECRET]' ok" and clean[5] == "[SECRET]" and clean[6] == "é see [SECRET] there"
     assert clean[8] == CASES[8][0] and clean[9] == ""
     assert secrets.find_secrets(docs.limit(0)).count() == 0
+
+
+def test_readable_text_around_a_key_does_not_hide_it(spark):
+    base64 = "wJ4lrXUtnF3MI/K7MD9NG/bPxRf2iCY8XqZpL0vKdT"  # made up
+    words = ("com/services/applications/production/credentials/", "com/customers/documents/download/", "productionCredentials_")
+    texts = [(w + key + end, key) for w in words for key in (RANDOM, base64) for end in ("", "/download/documents")]
+    texts += [(t, None) for t in ("com/watch/2019/11/23/a1-b2", "com/items/123e4567-e89b-12d3-a456-426614174000/reviews", "files/uploads/2019/11/IMG_1234-300x200")]
+    docs = spark.createDataFrame([(i, f"see {t} there") for i, (t, _) in enumerate(texts)], "doc_id long, text string")
+    clean = {r.doc_id: r.clean for r in secrets.find_secrets(docs, mask=True).collect()}
+    assert clean == {i: f"see {t.replace(key, secrets.MASK) if key else t} there" for i, (t, key) in enumerate(texts)}
