@@ -23,65 +23,128 @@ MARKS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu modal nav navbar navigation"
     " newsletter notice popup promo promoted related share sharing sidebar signup social sponsor sponsored subscribe widget".split()
 )
+#: First words of names that tell what an element has or is filed under, not what it is: has-sidebar, category-social.
+STATES = frozenset("has no with without category tag".split())
+#: Marks of readers' articles: these are taken for the page's own only if it has no other text.
+REPLIES = frozenset("comment comments disqus".split())
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 OPEN, MAIN, ARTICLE = range(3)
 #: Words of a run that counts as repeated, and on how many pages of a host with different texts.
 RUN_WORDS, RUN_PAGES = 8, 3
 
 
+def marks(attrs: list[tuple[str, str | None]]) -> set[str]:
+    """Words in class, id and role that speak against an element."""
+    names = [[w.lower() for w in NAME.findall(name)] for key, value in attrs if key in ("class", "id", "role") and value for name in value.split()]
+    return {w for words in names if words and words[0] not in STATES for w in words} & MARKS
+
+
+class Element:
+    """An open or closed element: where it stands, and the outermost article (else innermost main part) around it."""
+
+    __slots__ = ("tag", "parent", "place", "part", "marked", "reply", "hidden")
+
+    def __init__(self, tag: str, parent: Element | None, found: set[str]) -> None:
+        self.tag, self.parent = tag, parent
+        outer = parent.place if parent else OPEN
+        self.place = max(outer, {"article": ARTICLE, "main": MAIN}.get(tag, OPEN))
+        self.part: Element | None = self if self.place > outer else parent.part if parent else None
+        self.marked = bool(found)
+        self.reply = bool(found & REPLIES) or parent is not None and parent.reply
+        #: Whether a marked element stands between the part (the page, if there is none) and the text in here.
+        self.hidden: bool = self.part is not self and (self.marked or parent is not None and parent.hidden)
+
+
 class Blocks(HTMLParser):
-    """Collects (place, text) of the blocks outside elements that never belong to an article."""
+    """Collects the blocks outside elements that never belong to an article, as pieces of (element, text)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, int | None]] = []
-        self.found: list[tuple[int, str]] = []
-        self.parts: list[str] = []
+        self.page = Element("", None, set())
+        self.stack: list[tuple[str, Element | None]] = [("", self.page)]
+        self.found: list[list[tuple[Element, str]]] = []
+        self.parts: list[tuple[Element, str]] = []
+        self.mains: list[Element] = []
+        self.deepest = OPEN
 
     def end_block(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        if text:
-            self.found.append((self.place or OPEN, text))
-        self.parts = []
-
-    @property
-    def place(self) -> int | None:
-        return self.stack[-1][1] if self.stack else OPEN
+        if self.parts:
+            self.found.append(self.parts)
+            self.parts = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
         if tag in VOID:
             return
-        place = self.place
-        if tag in ASIDE or tag == "header" and place == OPEN:
-            place = None
-        elif place is not None:
-            names = {n.lower() for key, value in attrs if key in ("class", "id", "role") and value for n in NAME.findall(value)}
-            place = None if names & MARKS and tag != "body" else max(place, {"article": ARTICLE, "main": MAIN}.get(tag, OPEN))
-        self.stack.append((tag, place))
+        element = self.stack[-1][1]
+        if element is not None:
+            if tag in ASIDE or tag == "header" and element.place == OPEN:
+                element = None
+            elif (found := marks(attrs) if attrs and tag != "body" else set()) or tag in ("article", "main"):
+                element = Element(tag, element, found)
+                if not element.reply:
+                    self.deepest = max(self.deepest, element.place)
+                if tag == "main":
+                    self.mains.append(element)
+        self.stack.append((tag, element))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        for i in range(len(self.stack) - 1, -1, -1):
+        for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i][0] == tag:
                 del self.stack[i:]
                 break
 
     def handle_data(self, data: str) -> None:
-        if self.place is not None:
-            self.parts.append(data)
+        element = self.stack[-1][1]
+        if element is not None:
+            self.parts.append((element, data))
 
 
 def blocks(html: str) -> tuple[bool, list[str]]:
-    """Whether the markup names the article, and its blocks; else all blocks that may belong to one."""
+    """Whether the markup names the article or main part, and its blocks; else all blocks that may belong to one.
+
+    Marked elements go, but not those that are or hold a <main> or the part with the most text. Where that leaves
+    nothing, the marks are those of the layout: all text of the part (the page, if there is none) stays but for comments.
+    """
     parser = Blocks()
     parser.feed(html)
     parser.close()
     parser.end_block()
-    top = max((place for place, _ in parser.found), default=OPEN)
-    return top > OPEN, [text for place, text in parser.found if place == top]
+    sizes: dict[Element | None, int] = {}
+    for element, text in (piece for block in parser.found for piece in block):
+        if not element.hidden and not element.reply:
+            sizes[element.part] = sizes.get(element.part, 0) + len(text.strip())
+    largest = max(sizes, key=lambda part: sizes[part], default=None)
+    spared = set()
+    for element in (*parser.mains, largest):
+        while element is not None:
+            spared.add(element)
+            element = element.parent
+
+    def kept(element: Element | None) -> bool:
+        while element is not None:
+            if element.marked and element not in spared:
+                return False
+            element = element.parent
+        return True
+
+    def read(wanted) -> list[tuple[int, str]]:
+        found = []
+        for block in parser.found:
+            pieces = [(element.place, text) for element, text in block if wanted(element)]
+            text = " ".join("".join(text for _, text in pieces).split())
+            if text:
+                found.append((pieces[0][0], text))
+        return found
+
+    found = read(kept) or read(lambda element: not element.reply and element.place >= parser.deepest)
+    if not found and parser.deepest == OPEN:
+        found = read(lambda element: element.place > OPEN)
+    named = any(place > OPEN for place, _ in found)
+    return named, [text for place, text in found if place > OPEN or not named]
 
 
 def runs(words: np.ndarray) -> np.ndarray:
@@ -105,7 +168,7 @@ def unrepeated(texts: list[str], repeated: set[int]) -> list[str]:
 def main_text(pages: DataFrame) -> DataFrame:
     """page_id, url and ``text`` of every page: the article without menus, notices, adverts, comments and markup.
 
-    Where the page names its article (or main part), that is the text. On other pages of a host, word runs that recur
+    Where the page names its article or main part, that is the text. On other pages of a host, word runs that recur
     on at least RUN_PAGES pages with different texts are taken for boilerplate. Positions are grouped by the run that
     starts there: the order that a suffix array gives, cut at the length that counts, so no task needs a whole host.
     Blocks are joined by one blank. Null and empty pages have an empty text; a null url is a host of its own. Repeated

@@ -19,6 +19,24 @@ def test_markup_decides(spark):
     assert {r.page_id: r.text for r in found} == {i: t for i, (_, t) in CASES.items()}
 
 
+def test_marks_on_the_layout_do_not_cost_the_article(spark):
+    body = "the article itself " * 5
+    teaser, comment = "<article>a teaser</article>", f"<section class=comments><article>{'a long comment ' * 20}</article></section>"
+    cases = {
+        f"<div class='has-sidebar'><article>{body}</article></div>": body,
+        f"<article class='post category-social'>{body}</article>{comment}": body,
+        f"<div class='sidebar-right'><article>{body}</article>{comment}</div>{teaser}": body + "a teaser",
+        f"<main><p>{body}</p>{teaser}</main>": body + "a teaser",
+        f"<main class='sidebar-right'>{body}</main>{teaser}": body + "a teaser",
+        f"<div>{body}</div><section class='related'>{teaser}</section>": body,
+        f"<article><div class='sidebar-right'>{body}</div></article>{comment}": body,
+        f"<div class='sidebar-right'><p>{body}</p></div>{comment}": body,
+    }
+    rows = [(i, f"http://d{i}.example/", h) for i, h in enumerate(cases)]
+    found = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: text.strip() for i, text in enumerate(cases.values())}
+
+
 def test_runs_repeated_within_a_host_go(spark):
     menu = "<div>start news sport culture weather contact about us imprint terms</div>"
     rows = [(i, f"http://b.example/{i}", f"<body>{menu}<div>page {i} tells {' '.join(f'w{i}x{k}' for k in range(30))}</div></body>") for i in range(6)]
