@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,32 +13,50 @@ from pyspark.sql import functions as F
 
 from eventide.llm.texts import ALPHANUMERIC, Sieve, batch_rows, hashes, map_texts, saved, table
 
-#: Word positions that a seed reads (1) and ignores (0). Each reads eight words; together they bridge single changed
-#: words at any distance of three or more.
-SEEDS = ("11111111", "11011011011", "1110111011", "1010110101101")
+#: Word positions that a seed reads (1) and ignores (0), for passages of one to seven words: the number of words says which.
+SHORT = ("1", "11", "111", "1111", "1111", "11011", "11011")
+#: The same for all longer ones. Every overlap that counts, however its changed words lie, holds one of these.
+LONG = ("11101011", "1111011", "110110011", "11010001011")
+MASKS = SHORT + LONG
 #: An overlap counts if so many words agree, or this share of a shorter passage.
 MIN_WORDS, MIN_SHARE = 10, 0.8
 #: Agreeing words that outweigh one changed word within an overlap.
 PER_CHANGE = 2
 
 
+#: Marks and blanks beyond ASCII, and characters of scripts that put no blanks between words.
+MARKS = re.compile("[" + re.escape("".join(c for c in map(chr, range(128, 0x10000)) if unicodedata.category(c)[0] in "PSZ")) + "]+")
+UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
+
 def words(text: str) -> np.ndarray:
-    """Hashes of the words: runs of letters and digits in lower case."""
-    return hashes(text.lower().encode().translate(ALPHANUMERIC).split())
+    """Hashes of the words: runs of letters and digits in lower case; in scripts without blanks, every character."""
+    text = text.lower()
+    if not text.isascii():
+        text = UNSPACED.sub(r" \g<0> ", MARKS.sub(" ", text))
+    return hashes(text.encode().translate(ALPHANUMERIC).split())
+
+
+def masks(n: int) -> list[int]:
+    """Numbers of the masks for a passage of ``n`` words."""
+    return [n - 1] if 0 < n <= len(SHORT) else list(range(len(SHORT), len(MASKS)))
 
 
-def seeds(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and start of every seed in a text."""
-    keys, places = [], []
-    for number, mask in enumerate(SEEDS):
+def seeds(found: np.ndarray, numbers: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and start of every seed in a text. Of one to four words, the first of equal seeds is enough: it is all of the passage."""
+    keys, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for number in numbers:
+        mask = MASKS[number]
         n = len(found) - len(mask) + 1
         if n > 0:
-            key = np.full(n, number, np.uint64)
+            key, at = np.full(n, number, np.uint64), np.arange(n)
             for i in (i for i, c in enumerate(mask) if c == "1"):
                 key = (key ^ (key >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + found[i : i + n]
+            if number < 4:
+                key, at = np.unique(key, return_index=True)
             keys.append(key)
-            places.append(np.arange(n))
-    return (np.concatenate(keys), np.concatenate(places)) if keys else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+            places.append(at)
+    return np.concatenate(keys), np.concatenate(places)
 
 
 def overlap(doc: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int] | None:
@@ -55,25 +75,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document and a benchmark item whose words overlap, with single changed words allowed.
 
     Returns doc_id, item_id, ``start`` (word of the document), ``length`` and ``agreeing`` words of the longest
-    overlap. Case and punctuation do not matter. Null and empty texts, and items of fewer than eight words, match
+    overlap. Case and punctuation do not matter. Items of up to four words must occur whole. Null and empty texts match
     nothing. Repeated rows and items are reported once. Other columns are ignored.
     """
     spark = docs.sparkSession
 
     def item_seeds(texts: list[str]) -> dict[str, list]:
         found = [words(text) for text in texts]
-        pairs = [seeds(f) for f in found]
+        pairs = [seeds(f, masks(len(f))) for f in found]
         return {"words": [f.tobytes() for f in found], "seeds": [[{"key": k, "at": a} for k, a in zip(keys.view(np.int64).tolist(), at.tolist())] for keys, at in pairs]}
 
     items = saved(map_texts(benchmark.where("text is not null"), "words binary, seeds array<struct<key: bigint, at: bigint>>", lambda: item_seeds, keys=("item_id",)), "items")
     known = items.select("item_id", F.explode("seeds").alias("seed")).select("item_id", "seed.key", F.col("seed.at").alias("item_at"))
+    lengths = items.select((F.octet_length("words") / 8).cast("int").alias("n")).where(f"n between 1 and {len(SHORT)}").distinct().collect()
+    numbers = sorted({*masks(len(MASKS)), *(row.n - 1 for row in lengths)})
     sieve = spark.sparkContext.broadcast(Sieve(known.select("key")))
 
     def search(texts: list[str]) -> dict[str, list]:
         out = {"words": [], "hits": []}
         for text in texts:
             found = words(text)
-            keys, at = seeds(found)
+            keys, at = seeds(found, numbers)
             hit = np.flatnonzero(sieve.value.passes(keys))
             out["words"].append(found.tobytes() if len(hit) else None)
             out["hits"].append([{"key": k, "at": a} for k, a in zip(keys[hit].view(np.int64).tolist(), at[hit].tolist())] if len(hit) else None)

@@ -34,5 +34,24 @@ def test_finds_planted_passages(spark):
     benchmark = spark.createDataFrame([(i, " ".join(w), "x") for i, w in items.items()] + [(99, None, "x")], "item_id long, text string, words string")
     found = leaks.find_leaks(docs, benchmark).collect()
     assert len(found) == len({(r.doc_id, r.item_id) for r in found})
-    assert {(r.doc_id, r.item_id) for r in found} == expected | {(900, 90)}
+    assert {(r.doc_id, r.item_id) for r in found} == expected | {(900, 90), (901, 91)}
     assert leaks.find_leaks(docs.limit(0), benchmark).count() == leaks.find_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_finds_short_changed_and_unspaced_passages(spark):
+    random.seed(5)
+    prose = lambda n: " ".join("".join(random.choices("abcdefgh", k=6)) for _ in range(n))
+    items = {i: prose(n) for i, n in enumerate((1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20))}
+    docs = {i: f"{prose(20)} {text} {prose(20)}" for i, text in items.items()}
+    expected = {(i, i) for i in items}
+    for i, places in ((8, (4,)), (8, (5,)), (10, (3, 7, 11)), (11, (3, 7, 11, 15)), (9, (5,)), (7, (3,)), (6, (3,)), (5, (0,))):
+        changed = ["changed" if k in places else w for k, w in enumerate(items[i].split())]
+        docs[len(docs)] = f"{prose(5)} {' '.join(changed)} {prose(5)}"
+        expected |= {(len(docs) - 1, i)} if i > 7 else set()
+    items |= {50: "水的沸点在高山上为什么比海边低", 51: "ทำไมท้องฟ้าเป็นสีฟ้า"}
+    docs |= {50: "请问：水的沸点，在高山上为什么比海边低？谢谢", 51: "ถามว่าทำไมท้องฟ้าเป็นสีฟ้าครับ", 52: "今天天气很好，我们去公园散步"}
+    expected |= {(50, 50), (51, 51)}
+    split = [{i: leaks.words(text) for i, text in x.items()} for x in (docs, items)]
+    accepted = {(d, i) for d, doc in split[0].items() for i, item in split[1].items() if any(leaks.overlap(doc, item, s) for s in range(1 - len(item), len(doc)))}
+    found = leaks.find_leaks(*(spark.createDataFrame(list(x.items()), f"{name}_id long, text string") for x, name in ((docs, "doc"), (items, "item"))))
+    assert expected <= accepted == {(r.doc_id, r.item_id) for r in found.collect()}
