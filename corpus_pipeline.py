@@ -5,18 +5,28 @@ Each stage takes what the one before kept, as written to Parquet. All but the la
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import bpe, duplicates, leaks, quality, secrets
 from eventide.llm.texts import saved, table, without
 
 
+def text_id() -> Column:
+    """A number for a doc_id together with its text: different texts never share one."""
+    return F.xxhash64("doc_id", "text")
+
+
 def whole_rows(docs: DataFrame) -> DataFrame:
     """Each document as one value, next to its text: operators carry it along, whatever its columns are called."""
     return docs.select(F.struct("*").alias("row"), "text")
 
 
+def by_text(docs: DataFrame) -> DataFrame:
+    """The texts, each under its ``text_id``."""
+    return docs.select(text_id().alias("doc_id"), "text")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the counting rules or the quality classifier reject."""
     model = quality.train(docs, table(spark, sf_dir, "labels"))
@@ -24,13 +34,26 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates (five-word shingles, similarity 0.8)."""
-    return without(docs, duplicates.near_duplicates(docs).where("not kept"))
+    """Keep the first document of each group of near duplicates (five-word shingles, similarity 0.8).
+
+    Of rows that repeat both doc_id and text, one stays; different texts under one doc_id are judged each by itself.
+    """
+    groups = duplicates.near_duplicates(by_text(docs)).groupBy("doc_id").agg(F.first("component_id").alias("component"), F.count("*").alias("n"))
+    names = docs.select(text_id().alias("doc_id"), F.col("doc_id").alias("name")).distinct()
+    groups = saved(groups.join(names, "doc_id"), "groups")
+    first = groups.groupBy("component").agg(F.min(F.struct("name", "doc_id")).alias("first")).select("first.doc_id", F.lit(True).alias("first"))
+    judged = saved(groups.join(first, "doc_id", "left").select("doc_id", F.coalesce("first", F.lit(False)).alias("stays"), "n"), "judged")
+    repeated = judged.where("stays and n > 1")
+    once = without(docs, judged.where("not stays or n > 1"), text_id())
+    if repeated.isEmpty():
+        return once
+    rows = docs.select(text_id().alias("id"), F.struct("*").alias("row")).join(repeated.select(F.col("doc_id").alias("id")), "id", "left_semi")
+    return once.union(rows.groupBy("id").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark passage."""
-    return without(docs, leaks.find_leaks(docs, table(spark, sf_dir, "benchmark")))
+    """Drop documents that hold a benchmark passage; other texts under the same doc_id stay."""
+    return without(docs, leaks.find_leaks(by_text(docs), table(spark, sf_dir, "benchmark")), text_id())
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

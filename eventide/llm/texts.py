@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -96,9 +96,10 @@ def codepoints(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose doc_id is not in ``ids``; saving the ids first lets Spark size them before it picks the join."""
-    return docs.join(saved(ids.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select(*docs.columns)
+def without(docs: DataFrame, ids: DataFrame, key: Column) -> DataFrame:
+    """Documents whose ``key`` is no doc_id of ``ids``; saving the ids first lets Spark size them before it picks the join."""
+    dropped = saved(ids.select(F.col("doc_id").alias("__dropped")).distinct(), "dropped")
+    return docs.join(dropped, key == F.col("__dropped"), "left_anti")
 
 
 @contextmanager

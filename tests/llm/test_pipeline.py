@@ -31,3 +31,18 @@ def test_stages_take_effect(spark, tmp_path):
     assert "[SECRET]" in masked.text and "abcdefgh12" not in masked.text and masked.n_chars == len(masked.text)
     last = corpus_pipeline.run(spark, str(tmp_path))
     assert last.count() == len(seen[3]) and last.where(F.col("n_tokens") > 0).count() == len(seen[3])
+
+
+def test_repeated_ids_keep_each_text_once(spark, tmp_path):
+    random.seed(22)
+    prose = lambda: " ".join("".join(random.choices("abcdefg", k=5)) for _ in range(60))
+    one, two, three, item = prose(), prose(), prose(), prose()
+    rows = [(1, one, "a"), (2, two, "a"), (2, two, "a"), (2, two, "b"), (3, one, "a"), (3, three, "a"), (4, None, "a"), (4, None, "a"), (5, item, "a"), (5, prose(), "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.saved(corpus_pipeline.drop_duplicates(spark, docs, str(tmp_path)), "kept")
+    assert kept.columns == docs.columns
+    expected = [rows[0], rows[1], rows[5], rows[6], rows[8], rows[9]]
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, expected))
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean = corpus_pipeline.drop_leaks(spark, kept, str(tmp_path))
+    assert sorted(map(str, map(tuple, clean.collect()))) == sorted(str(r) for r in expected if r != rows[8])
