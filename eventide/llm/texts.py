@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -21,6 +22,10 @@ BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 #: Characters handed to a text function at once; a longer text goes alone.
 SLICE_CHARS = 2_000_000
 
+#: Bytes of a text whose words are in memory at the same time.
+PIECE = 4_000_000
+_BLANK = re.compile(rb"[\x20\x09-\x0d]")
+
 #: ASCII letters in lower case, everything else in ASCII as a blank; other bytes stay.
 LETTERS_ONLY = bytes(
     (c | 32) if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
@@ -87,6 +92,20 @@ def map_texts(
     return source.mapInArrow(run, schema)
 
 
+def word_lists(data: bytes, carry: int = 0) -> Iterator[list[bytes]]:
+    """The words of a text (runs of anything but ASCII blanks), in lists of bounded size.
+
+    Every list but the first begins with the last ``carry`` words of the one before.
+    """
+    start, words = 0, []
+    while start < len(data):
+        blank = _BLANK.search(data, start + PIECE)
+        stop = blank.start() if blank else len(data)
+        words = words[max(0, len(words) - carry) :] + data[start:stop].split()
+        yield words
+        start = stop
+
+
 def hashes(words: list[bytes]) -> np.ndarray:
     """A 64-bit hash of each word, the same in every process."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
