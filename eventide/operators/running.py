@@ -35,7 +35,7 @@ from eventide.functions.columns import col
 _COMBINE = {"sum": F.sum, "max": F.max, "min": F.min, "count": F.count}
 
 
-def _null_free(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+def null_free(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Add, per key, a null flag and a null-free value, so that equality on them treats null as a value."""
     names = []
     for i, k in enumerate(keys):
@@ -81,7 +81,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
             out = out.withColumn(name, F.coalesce(v, F.lit(0)) if kind in ("sum", "count") else v)
         return out
 
-    d, sk = _null_free(df.withColumn("_slice", slice_by), keys)
+    d, sk = null_free(df.withColumn("_slice", slice_by), keys)
     part = sk + ["_slice"]
     if drop_copies:
         d = d.repartition(*part).distinct()
@@ -140,7 +140,7 @@ def running_sketch_estimates(df: DataFrame, keys: Sequence[str], order: Sequence
         w = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return df.select("*", *[F.hll_sketch_estimate(F.hll_sketch_agg(v, lg_k).over(w)).cast("double").alias(n)
                                 for n, v in values.items()])
-    d, sk = _null_free(df.withColumn("_slice", slice_by), keys)
+    d, sk = null_free(df.withColumn("_slice", slice_by), keys)
     part = sk + ["_slice"]
     w = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = d.select("*", *[F.hll_sketch_agg(v, lg_k).over(w).alias(f"_l_{n}") for n, v in values.items()])
@@ -182,7 +182,7 @@ def rows_frame(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     pos_in_bucket = (F.col("_idx") - 1) - F.col("_bucket") * F.lit(bucket_rows)
     halo = (numbered.where(pos_in_bucket >= F.lit(bucket_rows - preceding))
             .withColumn("_bucket", F.col("_bucket") + 1).withColumn("_own", F.lit(False)))
-    both, sk = _null_free(own.unionByName(halo), keys)
+    both, sk = null_free(own.unionByName(halo), keys)
     w = Window.partitionBy(*sk, "_bucket").orderBy("_idx").rowsBetween(-preceding, Window.currentRow)
     out = both
     for name, (kind, expr) in aggs.items():

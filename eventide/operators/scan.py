@@ -1,95 +1,33 @@
 """Sequential per-key operators, run as a streaming scan over sorted partitions.
 
-Anchored periods, board change feeds and bounded first-in-first-out lists
+Board change feeds and bounded first-in-first-out lists
 depend on the previous state of their key, so no window expression computes
 them. The input is hash-partitioned by key and sorted within partitions by
 (key, order); ``mapInArrow`` then walks the Arrow batches in order, carrying
-a small state per key (one anchor, five board entries, six values). A key is
+a small state per key (five board entries, six values). A key is
 never collected: memory per task is one batch plus that state, whatever the
-size of the key. Anchored periods jump from anchor to anchor with a binary
-search, so their cost per batch grows with the number of periods, not rows.
+size of the key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _sorted(df: DataFrame, keys: Sequence[str], order: Sequence[str], drop_copies: bool = False) -> DataFrame:
+def _sorted(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    d = df.repartition(n, *keys)
-    if drop_copies:
-        # copies agree on every column, so they already share a partition: no further shuffle
-        d = d.distinct()
-    return d.sortWithinPartitions(*keys, *order)
-
-
-def _object_column(batch: pa.RecordBatch, name: str) -> np.ndarray:
-    """Column values as Python objects with nulls as ``None``, so equal keys (null included) compare equal."""
-    out = np.empty(batch.num_rows, dtype=object)
-    out[:] = batch.column(name).to_pylist()
-    return out
+    return df.repartition(n, *keys).sortWithinPartitions(*keys, *order)
 
 
 def _key_tuples(batch: pa.RecordBatch, keys: Sequence[str]) -> list[tuple]:
     return list(zip(*(batch.column(k).to_pylist() for k in keys)))
 
 
-def anchored_periods(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str], ttl_seconds: int,
-                     out: str = "period_start", drop_copies: bool = False) -> DataFrame:
-    """Add the start of each row's anchored period.
-
-    The key's first row opens ``[t, t + ttl)``; the first row at or after that
-    end opens the next period at its own time. Rows come out with all their
-    columns plus ``out`` (a timestamp). ``drop_copies`` removes exact duplicate
-    rows inside the key shuffle.
-    """
-    schema = T.StructType(df.schema.fields + [T.StructField(out, T.TimestampType(), True)])
-    ttl_us = ttl_seconds * 1_000_000
-    d = _sorted(df.withColumn("_ts_us", F.unix_micros(ts)), keys, order, drop_copies)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cur_key, anchor = object(), None
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            t = batch.column("_ts_us").to_numpy()
-            kcols = [_object_column(batch, k) for k in keys]
-            new_key = np.zeros(n, dtype=bool)
-            for c in kcols:
-                new_key[1:] |= c[1:] != c[:-1]
-            continues = tuple(c[0] for c in kcols) == cur_key
-            bounds = np.flatnonzero(new_key) if n > 1 else np.array([], dtype=np.int64)
-            seg_starts = np.concatenate(([0], bounds))
-            seg_ends = np.concatenate((bounds, [n]))
-            starts = np.empty(n, dtype=np.int64)
-            for si in range(len(seg_starts)):
-                s0, e0 = int(seg_starts[si]), int(seg_ends[si])
-                a = anchor if (si == 0 and continues) else int(t[s0])
-                i = s0
-                seg = t[s0:e0]
-                # jump from anchor to anchor: the next one is the first row at or after a + ttl
-                while True:
-                    j = max(s0 + int(np.searchsorted(seg, a + ttl_us, side="left")), i)
-                    starts[i:j] = a
-                    if j >= e0:
-                        break
-                    a, i = int(t[j]), j
-                anchor = a
-            cur_key = tuple(c[-1] for c in kcols)
-            columns = [batch.column(f.name) for f in schema.fields[:-1]]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(starts, pa.timestamp("us", "UTC"))], names=schema.names)
-
-    return d.mapInArrow(scan, schema)
-
-
 def board_changes(df: DataFrame, keys: Sequence[str], order: Sequence[str], score: str, n: int,
                   payload: Sequence[str], ascending: bool = False) -> DataFrame:
     """Change feed of a per-key board of ``n`` entries.

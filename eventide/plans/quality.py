@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from eventide.functions.columns import bucket_start, norm_action
 from eventide.operators.joins import bounded_broadcast, latest_per_key
 from eventide.operators.quality import column_text_map, violates
+from eventide.operators.periods import anchored_periods
 from eventide.operators.rank import top_n
-from eventide.operators.scan import anchored_periods
 from eventide.plans.sqlparts import WS
 from eventide.sources.tables import read_table, unique_rows
 
@@ -26,7 +26,7 @@ def feed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Actions (one per record) with their feed key and anchored period on arrival time."""
     raw = read_table(spark, base_dir, "action_log")
     a = raw.withColumn("feed_key", F.concat("game_id", F.lit("|"), norm_action("action")))
-    return anchored_periods(a, ["feed_key"], "recv_time", ["recv_time", "log_id"], PERIOD_SECONDS, drop_copies=True)
+    return anchored_periods(a, ["feed_key"], "recv_time", PERIOD_SECONDS, drop_copies=True)
 
 
 def rule_versions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -196,10 +196,9 @@ def running_content(df: DataFrame, keys: list[str], value, sep: str, order=ORDER
 
 def anchored_action_content(spark: SparkSession, base_dir: str, ttl: int = 3600) -> DataFrame:
     """Per player and game in anchored one-hour periods: running row count and sorted set of actions so far."""
-    from eventide.operators.scan import anchored_periods
+    from eventide.operators.periods import anchored_periods
     a = actions(spark, base_dir, ["log_id", "game_id", "uin", "event_time", "action"], dedup=False)
-    p = anchored_periods(a.where(F.col("uin").isNotNull()), ["game_id", "uin"], "event_time", ORDER, ttl,
-                         drop_copies=True)
+    p = anchored_periods(a.where(F.col("uin").isNotNull()), ["game_id", "uin"], "event_time", ttl, drop_copies=True)
     keys = ["game_id", "uin", "period_start"]
     w = Window.partitionBy(*keys).orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return p.select("log_id", "game_id", "uin", "period_start", F.count(F.lit(1)).over(w).alias("row_cnt"),
@@ -230,10 +229,10 @@ FROM p WINDOW w AS (PARTITION BY game_id, uin, period_start ORDER BY event_time,
 
 def throttle_anchored_last(spark: SparkSession, base_dir: str, ttl: int = 60) -> DataFrame:
     """Per player and game: the first arrival arms a one-minute timer; the latest arrival by then is emitted."""
-    from eventide.operators.scan import anchored_periods
+    from eventide.operators.periods import anchored_periods
     a = actions(spark, base_dir, ["log_id", "game_id", "uin", "recv_time", "action"], dedup=False)
-    p = anchored_periods(a.where(F.col("uin").isNotNull()), ["game_id", "uin"], "recv_time", ["recv_time", "log_id"],
-                         ttl, drop_copies=True)
+    p = anchored_periods(a.where(F.col("uin").isNotNull()), ["game_id", "uin"], "recv_time", ttl, drop_copies=True,
+                         slice_periods=1440)
     g = p.groupBy("game_id", "uin", "period_start").agg(
         F.max_by(F.struct("log_id", "action"), F.struct("recv_time", "log_id")).alias("_l"))
     return g.select("game_id", "uin", "period_start", F.col("_l.log_id").alias("log_id"),

@@ -66,10 +66,11 @@ def archive_clicks(spark: SparkSession, source_dir: str, schema: T.StructType, t
     """Stream decoded click messages into ``target_dir`` partitioned by dt / h / m (UTC+8 wall time).
 
     ``fmt`` is the file format of the sink (``parquet`` or ``orc``). Rows of one minute go to one task, so a batch
-    writes one file per folder.
+    writes one file per folder. The number of tasks is stated, since Spark would merge a small batch into one.
     """
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     s = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
-    q = (decoded_clicks(s).repartition("dt", "h", "m").writeStream.format(fmt).partitionBy("dt", "h", "m").option("path", target_dir)
+    q = (decoded_clicks(s).repartition(tasks, "dt", "h", "m").writeStream.format(fmt).partitionBy("dt", "h", "m").option("path", target_dir)
          .option("checkpointLocation", checkpoint_dir).outputMode("append").trigger(availableNow=True).start())
     _run(q)
 

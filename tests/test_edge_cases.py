@@ -8,7 +8,8 @@ from eventide.functions.columns import local_day
 from eventide.functions.times import parse_multi_layout
 from eventide.operators.quality import violates
 from eventide.operators.running import first_seen, running
-from eventide.operators.scan import anchored_periods, board_changes, recent_distinct
+from eventide.operators.periods import anchored_periods
+from eventide.operators.scan import board_changes, recent_distinct
 from eventide.operators.trailing import live_intervals, trailing_count, trailing_distinct
 from eventide.plans.quality import dq_constant_check
 from eventide.plans.windows import label_lateness
@@ -33,7 +34,7 @@ def test_tumble_count(spark):
 
 
 def test_anchored_count(spark):
-    df = anchored_periods(_ts(spark, [3, 9, 12, 13, 21]), ["k"], "ts", ["ts", "seq"], 10)
+    df = anchored_periods(_ts(spark, [3, 9, 12, 13, 21]), ["k"], "ts", 10)
     out = running(df, ["k", "period_start"], ["ts", "seq"], {"n": ("count", F.lit(1))})
     assert _col(out, "n") == [1, 2, 3, 1, 2]
 
@@ -167,7 +168,7 @@ def test_anchored_periods_across_arrow_batches(spark):
     old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:
-        got = {r.seq: r.period_start for r in anchored_periods(df, ["k"], "ts", ["ts", "seq"], 30).collect()}
+        got = {r.seq: r.period_start for r in anchored_periods(df, ["k"], "ts", 30).collect()}
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
     assert got == expected

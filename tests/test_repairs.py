@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from eventide.functions.text import split_keep_inner
 from eventide.operators.reshape import policy_condition
 from eventide.operators.running import rows_frame
-from eventide.operators.scan import anchored_periods, board_changes
+from eventide.operators.periods import anchored_periods
+from eventide.operators.scan import board_changes
 from eventide.plans.windows import player_sessions
 from eventide.session import ensure_checkpoint_dir
 from eventide.sinks.keyed import BatchSnapshots, KeyedSnapshotTable
@@ -42,7 +43,7 @@ def test_session_starts_after_exactly_one_gap(spark, tmp_path):
 def test_scans_keep_null_keys_and_long_integers(spark):
     big, t = 2**53 + 1, dt.datetime(2024, 3, 1)
     rows = spark.createDataFrame([(None, t, 5, big), (None, t + dt.timedelta(seconds=1), 4, None)], "k long, t timestamp, s long, p long")
-    assert {r.p for r in anchored_periods(rows, ["k"], "t", ["t"], 60).collect()} == {big, None}
+    assert {r.p for r in anchored_periods(rows, ["k"], "t", 60).collect()} == {big, None}
     changes = [(r.trigger_p, r["rank"], r.s) for r in board_changes(rows, ["k"], ["t"], "s", 5, ["p"]).collect()]
     assert changes == [(big, 1, 5), (None, 2, 4)]
 
