@@ -83,23 +83,6 @@ def read_archive(spark: SparkSession, target_dir: str, fmt: str = "parquet") ->
             .format(fmt).load(target_dir))
 
 
-def early_hourly_distinct(spark: SparkSession, source_dir: str, schema: T.StructType, key: str, ts: str,
-                          value: str, sink, checkpoint_dir: str, max_files_per_trigger: int = 1) -> None:
-    """Distinct ``value`` per (key, one-hour window of ``ts``), published in ``update`` mode after every batch.
-
-    Each micro-batch emits the windows it changed with their count so far, so
-    counts appear before a window closes and only grow. The state of open
-    windows is a set of values per (key, window) in the state store. ``sink``
-    receives ``(batch_frame, batch_id)`` with columns key, window_start, count.
-    """
-    s = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
-    agg = (s.groupBy(key, F.window(ts, "1 hour").start.alias("window_start"))
-           .agg(F.size(F.collect_set(value)).cast("long").alias("users")))
-    q = (agg.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
-         .trigger(availableNow=True).start())
-    _run(q)
-
-
 def running_counts_by_key(spark: SparkSession, lines_dir: str, parse, keys: list[str], sink, checkpoint_dir: str,
                           max_files_per_trigger: int = 1) -> None:
     """Counts of parsed valid lines per ``keys`` as new text files arrive, published in ``update`` mode.
@@ -125,31 +108,3 @@ def append_stream_to_jdbc(spark: SparkSession, source_dir: str, schema: T.Struct
     q = (s.writeStream.foreachBatch(lambda df, n: append_jdbc_once(df, stream_id(spark, checkpoint_dir), n, url, table))
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     _run(q)
-
-
-def attach_rules_stream(spark: SparkSession, source_dir: str, schema: T.StructType, rules_dir: str, target_dir: str,
-                        checkpoint_dir: str, max_files_per_trigger: int = 1) -> None:
-    """Attach to each arriving action the rule version of its feed in force at its arrival time.
-
-    The rule table is read again for every micro-batch, so a rule update
-    published between batches applies to the data that arrives after it. It
-    is a small configuration table and goes to the join as a bounded
-    broadcast; the action rows are not shuffled.
-    """
-    from eventide.functions.columns import norm_action
-    from eventide.operators.joins import bounded_broadcast
-    from eventide.plans.quality import rule_intervals
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        rules = spark.read.parquet(rules_dir).distinct()
-        versions = bounded_broadcast(rule_intervals(rules))
-        rows = batch.withColumn("feed_key", F.concat("game_id", F.lit("|"), norm_action("action")))
-        cond = ((rows["feed_key"] == versions["feed_key"]) & (rows["recv_time"] >= versions["valid_from"])
-                & (versions["valid_to"].isNull() | (rows["recv_time"] < versions["valid_to"])))
-        out = rows.join(versions, cond, "left").select(rows["log_id"], rows["feed_key"], "recv_time", "data_id",
-                                                      "owner")
-        out.write.mode("overwrite").parquet(os.path.join(target_dir, f"batch={batch_id}"))  # a replay replaces its rows
-
-    s = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
-    _run(s.dropDuplicates(["log_id"]).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
-         .trigger(availableNow=True).start())

@@ -3,9 +3,8 @@
 Each micro-batch adds its click counts to a stored count table, re-ranks only
 the hours it touched, and replaces those hours' rows in the ranking table.
 Ranking only the batch's own rows would be wrong: a product's count spans
-batches. Both tables are immutable snapshots named by the last batch applied,
-so a batch replayed after a restart is recognised and skipped, and a failed
-write leaves the previous snapshot in place.
+batches. Both tables know the last batch applied, so a batch replayed after a
+restart is skipped, and rewrite only the buckets of the hours it touched.
 """
 
 from __future__ import annotations
@@ -16,14 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.plans.clicks import click_counts_by_hour, rank_hourly
-from eventide.sinks.keyed import BatchSnapshots, stream_id
+from eventide.sinks.keyed import BucketTable, stream_id
+
+
+def _added(stored: DataFrame, clicks: DataFrame) -> DataFrame:
+    return stored.unionByName(clicks).groupBy("datetime_hour", "product_id").agg(F.sum("user_cnt").alias("user_cnt"))
 
 
 class HourlyRankingSink:
     def __init__(self, spark: SparkSession, root: str, n: int = 3):
-        self.spark, self.root, self.n = spark, root, n
-        self.counts = BatchSnapshots(spark, os.path.join(root, "counts"))
-        self.ranks = BatchSnapshots(spark, os.path.join(root, "ranking"))
+        self.n = n
+        self.counts = BucketTable(spark, os.path.join(root, "counts"), ["datetime_hour"])
+        self.ranks = BucketTable(spark, os.path.join(root, "ranking"), ["datetime_hour"])
 
     def apply(self, messages: DataFrame, batch_id: int, stream: str = "") -> None:
         """``foreachBatch`` body: fold one micro-batch of raw messages into both tables.
@@ -33,19 +36,11 @@ class HourlyRankingSink:
         name = f"{stream}:{batch_id}"
         if self.ranks.holds(name):
             return
-        batch = click_counts_by_hour(messages)
-        if self.counts.holds(name):
-            stored = self.counts.read()
-        else:
-            counts = self.counts.read()
-            merged = batch if counts is None else counts.unionByName(batch)
-            merged = merged.groupBy("datetime_hour", "product_id").agg(F.sum("user_cnt").alias("user_cnt"))
-            stored = self.counts.write(merged, name)
-        touched = batch.select("datetime_hour").distinct()
-        fresh = rank_hourly(stored.join(touched, "datetime_hour", "left_semi"), self.n)
-        ranks = self.ranks.read()
-        kept = None if ranks is None else ranks.join(touched, "datetime_hour", "left_anti")
-        self.ranks.write(fresh if kept is None else kept.unionByName(fresh), name)
+        clicks = click_counts_by_hour(messages)
+        self.counts.update(clicks, _added, name)
+        hours = clicks.select("datetime_hour").distinct()
+        fresh = rank_hourly(self.counts.read().join(hours, "datetime_hour", "left_semi"), self.n)
+        self.ranks.update(fresh, lambda old, new: old.join(hours, "datetime_hour", "left_anti").unionByName(new), name)
 
     def read(self) -> DataFrame | None:
         return self.ranks.read()

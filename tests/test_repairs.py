@@ -15,7 +15,7 @@ from eventide.operators.periods import anchored_periods
 from eventide.operators.scan import board_changes
 from eventide.plans.windows import player_sessions
 from eventide.session import ensure_checkpoint_dir
-from eventide.sinks.keyed import BatchSnapshots, KeyedSnapshotTable
+from eventide.sinks.keyed import BucketTable, KeyedTable
 from eventide.sources.messages import is_json_object
 from eventide.streaming.ranking import HourlyRankingSink
 
@@ -49,9 +49,10 @@ def test_scans_keep_null_keys_and_long_integers(spark):
 
 
 def test_keyed_table_replaces_a_half_written_snapshot(spark, tmp_path):
-    table = KeyedSnapshotTable(spark, str(tmp_path), ["k"], ["v"])
-    os.makedirs(tmp_path / "snapshot=0")
-    (tmp_path / "snapshot=0" / "part-0.parquet").write_text("cut off")
+    table = KeyedTable(spark, str(tmp_path), ["k"], ["v"])
+    os.makedirs(tmp_path / "update=0" / "_in=3")
+    (tmp_path / "update=0" / "_in=3" / "part-0.parquet").write_text("cut off")
+    os.makedirs(tmp_path / "list=0")
     table.upsert(spark.createDataFrame([(1, 1)], "k int, v int"))
     assert table.read().count() == 1
 
@@ -64,17 +65,17 @@ def messages(spark, *products):
 def test_ranking_survives_a_crash_between_its_writes(spark, tmp_path, monkeypatch):
     sink = HourlyRankingSink(spark, str(tmp_path))
     sink.apply(messages(spark, "a", "a", "b"), 0, "one")
-    write = BatchSnapshots.write
+    update = BucketTable.update
 
-    def broken(self, table, batch):
+    def broken(self, changes, merge, batch):
         if self.root.endswith("ranking"):
             raise OSError("executor lost")
-        return write(self, table, batch)
+        return update(self, changes, merge, batch)
 
-    monkeypatch.setattr(BatchSnapshots, "write", broken)
+    monkeypatch.setattr(BucketTable, "update", broken)
     with pytest.raises(OSError):
         sink.apply(messages(spark, "b", "b"), 1, "one")
-    monkeypatch.setattr(BatchSnapshots, "write", write)
+    monkeypatch.setattr(BucketTable, "update", update)
     for _ in range(2):  # the replay, and another one
         sink.apply(messages(spark, "b", "b"), 1, "one")
     assert {r.product_id: r.user_cnt for r in sink.read().collect()} == {"a": 2, "b": 3}

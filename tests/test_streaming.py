@@ -51,10 +51,12 @@ def test_archive_partitions_by_local_minute_in_orc(spark, tmp_path):
 
 
 def test_csv_messages_decode(spark):
-    df = spark.createDataFrame([("u1,click,7",), ("u2,view,x",), ("",)], "value string")
-    got = [tuple(r) for r in decode_csv_messages(df, "user string, kind string, n int").select("user", "kind", "n")
-           .collect()]
-    assert got == [("u1", "click", 7), ("u2", "view", None), (None, None, None)]
+    # made-up records: plain, quoted, and broken in every way that counts
+    good = {"u1,click,7": ("u1", "click", 7), '"a,""b""",\\x"y, +07 ': ('a,"b"', '\\x"y', 7), ',"two\nlines","-1"': ("", "two\nlines", -1)}
+    bad = ["u2,view,x", "", None, "a,b", "a,b,1,2", '"a,b,1', '"a"b,c,1', "a,b,", "a,b,3000000000", "a,b,1.0", "a,b,1\n,"]
+    df = spark.createDataFrame([(v,) for v in [*good, *bad]], "value string")
+    found = {r.value: (r.user, r.kind, r.n) if r.valid else None for r in decode_csv_messages(df, "user string, kind string, n int").collect()}
+    assert found == {**good, **dict.fromkeys(bad)}
 
 
 def test_read_archive_schema(spark, tmp_path):
