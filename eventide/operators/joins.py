@@ -111,14 +111,15 @@ def join_hot_split(left: DataFrame, right: DataFrame, key: str, salt_of: Column,
     Keys with at least ``hot_rows`` left rows are found by one aggregation;
     there are at most ``rows / hot_rows`` of them, so the list is a bounded
     broadcast. Left rows of a hot key are split into ``buckets`` by a hash of
-    ``salt_of``; the right rows of that key are copied once per bucket. Other
-    keys join as usual (bucket 0). ``how`` is ``inner`` or ``left``.
+    ``salt_of``; the right rows of that key are copied once per bucket. Left rows
+    without a key match nothing and are split likewise. Other keys join as usual
+    (bucket 0). ``how`` is ``inner`` or ``left``.
     """
     hot = (left.groupBy(key).count().where(F.col("count") >= hot_rows).select(key)
            .withColumn("_hot", F.lit(True)))
     hot = bounded_broadcast(hot)
     l2 = left.join(hot, key, "left").withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(salt_of), F.lit(buckets))).otherwise(F.lit(0))).drop("_hot")
+        "_salt", F.when(F.col("_hot") | F.col(key).isNull(), F.pmod(F.xxhash64(salt_of), F.lit(buckets))).otherwise(F.lit(0))).drop("_hot")
     r2 = right.join(hot, key, "left").withColumn(
         "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))))
     return l2.join(r2.drop("_hot"), [key, "_salt"], how).drop("_salt")

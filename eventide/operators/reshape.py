@@ -63,12 +63,16 @@ def parse_delimited(df: DataFrame, line_col: str, fields: Sequence[tuple[str, st
 
 
 def parse_envelope(df: DataFrame, line_col: str, header_sep: str = "|", body_sep: str = ",") -> DataFrame:
-    """Flatten ``k=v&k=v<header_sep>a,b,c`` lines: the header as a map, the body as trimmed fields."""
+    """Flatten ``k=v&k=v<header_sep>a,b,c`` lines: the header as a map, the body as trimmed fields.
+
+    The last separator ends the header, whose values may hold others. A line without one is all body.
+    """
     import re
     from eventide.functions.text import ext_map
     from eventide.functions.columns import strip_ws
-    head = F.substring_index(F.col(line_col), header_sep, 1)
-    body = F.substr(F.col(line_col), F.instr(F.col(line_col), header_sep) + F.length(F.lit(header_sep)))
+    line = F.col(line_col)
+    body = F.substring_index(line, header_sep, -1)
+    head = F.left(line, F.length(line) - F.length(body) - F.lit(len(header_sep)))
     return df.select("*", ext_map(head).alias("header"),
                      F.transform(F.split(body, re.escape(body_sep), -1), lambda x: strip_ws(x)).alias("fields"))
 

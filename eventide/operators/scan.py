@@ -14,10 +14,16 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.operators.rank import top_n
+
+#: Rows that a replay looks at between two comparisons with the last place of the board.
+REPLAYED = 1000
+
 
 def _sorted(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -28,8 +34,16 @@ def _key_tuples(batch: pa.RecordBatch, keys: Sequence[str]) -> list[tuple]:
     return list(zip(*(batch.column(k).to_pylist() for k in keys)))
 
 
+def _enters(board: list[tuple], score, sign: int, n: int) -> int:
+    """The place that a new score takes: below better ones, above equal ones; ``n`` if it misses the board."""
+    place = 0
+    while place < len(board) and board[place][0] * sign < score * sign:
+        place += 1
+    return min(place, n)
+
+
 def board_changes(df: DataFrame, keys: Sequence[str], order: Sequence[str], score: str, n: int,
-                  payload: Sequence[str], ascending: bool = False) -> DataFrame:
+                  payload: Sequence[str], ascending: bool = False, slice_by: Column | None = None) -> DataFrame:
     """Change feed of a per-key board of ``n`` entries.
 
     Rows are processed in ``order``; the board keeps the best ``n`` scores
@@ -37,43 +51,78 @@ def board_changes(df: DataFrame, keys: Sequence[str], order: Sequence[str], scor
     equal score. When an arrival lands on the board, one row is emitted for each
     entry from its rank down to the last place, with the new ranks;
     ``trigger_*`` columns identify the arrival.
+
+    With ``slice_by``, which must not decrease along ``order`` within a key, a
+    board is cut into slices that different tasks replay. The best ``n`` rows of
+    each slice are enough to know the board at the start of every later one, and
+    only rows that beat that board can change it.
     """
-    d = _sorted(df.select(*dict.fromkeys([*keys, *order, score, *payload])), keys, order)
+    columns = list(dict.fromkeys([*keys, *order, score, *payload]))
+    rows = df.select(*columns, (F.lit(0) if slice_by is None else slice_by).cast("long").alias("_slice"), F.lit(0).alias("_place"))
+    sign = 1 if ascending else -1
+    best = F.col(score).asc() if ascending else F.col(score).desc()
+    tops = top_n(rows, [*keys, "_slice"], [best, *(F.col(o).desc() for o in order)], n, rank_col="_rank").drop("_rank")
+    schema = T.StructType([rows.schema[c] for c in rows.columns])
+
+    def opening_boards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The board at the start of each slice, as rows with places from -n to -1."""
+        current, at, board = None, None, []
+        for batch in batches:
+            out = []
+            places = zip(_key_tuples(batch, keys), batch.column("_slice").to_pylist(), batch.to_pylist())
+            for key, part, row in places:
+                if key != current:
+                    current, at, board = key, part, []
+                if part != at:
+                    at = part
+                    out += [{**entry, "_slice": part, "_place": i - n} for i, (_, entry) in enumerate(board)]
+                place = _enters(board, row[score], sign, n)
+                if place < n:
+                    board.insert(place, (row[score], row))
+                    del board[n:]
+            yield pa.RecordBatch.from_pylist(out, schema=batch.schema)
+
+    if slice_by is not None:
+        opened = _sorted(tops, keys, ["_slice", *order]).mapInArrow(opening_boards, schema)
+        rows = rows.unionByName(opened)
+    d = _sorted(rows, [*keys, "_slice"], ["_place", *order])
     fields = [d.schema[k] for k in keys]
     trig = [T.StructField(f"trigger_{p}", d.schema[p].dataType, True) for p in payload]
     entry = [T.StructField(p, d.schema[p].dataType, True) for p in payload]
-    schema = T.StructType(trig + fields + [T.StructField("rank", T.IntegerType(), False),
-                                           T.StructField(score, d.schema[score].dataType, True)] + entry)
-    sign = 1 if ascending else -1
+    schema_out = T.StructType(trig + fields + [T.StructField("rank", T.IntegerType(), False),
+                                               T.StructField(score, d.schema[score].dataType, True)] + entry)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cur_key, board = object(), []
-        for batch in batches:
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, board = None, []
+        for whole in batches:
             rows_out = []
-            kt = _key_tuples(batch, keys)
-            scores = batch.column(score).to_pylist()
-            pays = [batch.column(p).to_pylist() for p in payload]
-            for i, k in enumerate(kt):
-                if k != cur_key:
-                    cur_key, board = k, []
-                s = scores[i]
-                pay = tuple(col[i] for col in pays)
-                pos = 0
-                while pos < len(board) and (board[pos][0] * sign) < (s * sign):
-                    pos += 1
-                if pos >= n:
-                    continue
-                board.insert(pos, (s, pay))
-                del board[n:]
-                for r in range(pos, len(board)):
-                    bs, bp = board[r]
-                    rows_out.append(pay + k + (r + 1, bs) + bp)
-            kinds = [batch.schema.field(name).type for name in [*payload, *keys]] + [pa.int32()]
-            kinds += [batch.schema.field(name).type for name in [score, *payload]]
-            columns = zip(*rows_out) if rows_out else [()] * len(kinds)
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=schema.names)
-
-    return d.mapInArrow(scan, schema)
+            for start in range(0, whole.num_rows, REPLAYED):
+                batch = whole.slice(start, REPLAYED)
+                groups = _key_tuples(batch, [*keys, "_slice"])
+                if len(board) == n and groups[0] == groups[-1] == current:
+                    # one slice goes on: what does not reach its last place now never will
+                    last = pa.scalar(board[-1][0], batch.schema.field(score).type)
+                    reaches = pc.less_equal(batch.column(score), last) if ascending else pc.greater_equal(batch.column(score), last)
+                    batch = batch.filter(reaches)
+                    groups = groups[: batch.num_rows]
+                pays = zip(*(batch.column(p).to_pylist() for p in payload))
+                for group, s, place, pay in zip(groups, batch.column(score).to_pylist(), batch.column("_place").to_pylist(), pays):
+                    if group != current:
+                        current, board = group, []
+                    if place < 0:
+                        board.append((s, pay))
+                        continue
+                    first = _enters(board, s, sign, n)
+                    if first < n:
+                        board.insert(first, (s, pay))
+                        del board[n:]
+                        rows_out += [pay + group[:-1] + (r + 1, *board[r][:1], *board[r][1]) for r in range(first, len(board))]
+            kinds = [whole.schema.field(name).type for name in [*payload, *keys]] + [pa.int32()]
+            kinds += [whole.schema.field(name).type for name in [score, *payload]]
+            found = zip(*rows_out) if rows_out else [()] * len(kinds)
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(found, kinds)], names=schema_out.names)
+
+    return d.mapInArrow(replay, schema_out)
 
 
 def recent_distinct(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, capacity: int,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.columns import local_day, norm_action
 from eventide.operators.rank import top_n
+from eventide.operators.running import minute_slice
 from eventide.operators.scan import board_changes
 from eventide.plans.aggregates import BATTLE_ROWS_SQL, battles
 from eventide.plans.sqlparts import ACTIONS, local_day as sql_local_day, norm
@@ -62,7 +63,8 @@ SELECT game_id, policy_id, day, rank, log_id, uin, score FROM r WHERE rank <= 5
 def leaderboard_changes(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """Change feed of the daily boards: each arrival that makes the board, with the entries it pushed down."""
     b = _daily_battles(spark, base_dir)
-    ch = board_changes(b, GROUP, ["event_time", "log_id"], "score", n, ["log_id", "uin"])
+    ch = board_changes(b, GROUP, ["event_time", "log_id"], "score", n, ["log_id", "uin"],
+                       slice_by=minute_slice("event_time", 60))
     return ch.select(F.col("trigger_log_id"), *GROUP, "rank", "log_id", "uin", "score")
 
 

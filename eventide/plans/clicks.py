@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.rank import top_n
@@ -90,3 +90,28 @@ SELECT partition, "offset",
   valid
 FROM m
 """
+
+
+def shop_conversion_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product, the users who clicked it, then put it in the cart, then bought it."""
+    events = click_message_decode(spark, base_dir).where("user_id is not null and product_id is not null and event_time is not null")
+    pair = ["product_id", "user_id"]
+    first = events.where(F.col("event_type").isin("click", "cart", "buy")).select(*pair, "event_type", "event_time").distinct()
+    each = Window.partitionBy(*pair)
+    for step, kind, since in (("clicked", "click", None), ("carted", "cart", "clicked"), ("bought", "buy", "carted")):
+        counts = F.col("event_type") == kind
+        if since:
+            counts &= F.col("event_time") >= F.col(since)
+        first = first.withColumn(step, F.min(F.when(counts, F.col("event_time"))).over(each))
+    users = first.select(*pair, "clicked", "carted", "bought").distinct().where("clicked is not null")
+    return users.groupBy("product_id").agg(*(F.count(c).alias(c) for c in ("clicked", "carted", "bought")))
+
+
+SHOP_CONVERSION_FUNNEL_SQL = f"""
+WITH e AS (SELECT * FROM ({CLICK_MESSAGE_DECODE_SQL}) WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND event_time IS NOT NULL),
+a AS (SELECT product_id, user_id, min(event_time) AS t FROM e WHERE event_type = 'click' GROUP BY 1, 2),
+b AS (SELECT product_id, user_id, min(event_time) AS t FROM e JOIN a USING (product_id, user_id) WHERE event_type = 'cart' AND event_time >= a.t GROUP BY 1, 2),
+c AS (SELECT product_id, user_id, min(event_time) AS t FROM e JOIN b USING (product_id, user_id) WHERE event_type = 'buy' AND event_time >= b.t GROUP BY 1, 2)
+SELECT a.product_id, count(*) AS clicked, count(b.t) AS carted, count(c.t) AS bought
+FROM a LEFT JOIN b USING (product_id, user_id) LEFT JOIN c USING (product_id, user_id) GROUP BY 1
+"""

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.columns import bucket_start_epoch, not_blank, strip_ws
+from eventide.functions.text import ext_map
 from eventide.operators.joins import asof_latest, bounded_broadcast, interval_join, join_hot_split, latest_per_key
-from eventide.plans.sqlparts import ACTIONS, blank
+from eventide.plans.sqlparts import ACTIONS, WS, blank
 from eventide.sources.tables import actions, read_table, unique_rows
 
 PENALTY_TTL = 86400
@@ -249,7 +250,7 @@ def newest_cells(cells: DataFrame, keys: list[str]) -> DataFrame:
     """Newest cell per ``keys``: largest version, then a delete, then the greatest value; deletes become null."""
     best = F.max(F.struct(F.col("version"), (F.col("kind") == "delete").alias("del"), F.col("value")))
     g = cells.groupBy(*keys).agg(best.alias("_b"))
-    return g.select(*keys, F.col("_b.del").alias("deleted"), F.when(~F.col("_b.del"), F.col("_b.value")).alias("value"))
+    return g.select(*keys, F.col("_b.version").alias("version"), F.col("_b.del").alias("deleted"), F.when(~F.col("_b.del"), F.col("_b.value")).alias("value"))
 
 
 # Feature qualifiers appended to actions, in output column order.
@@ -277,3 +278,21 @@ SELECT a.log_id,
   (SELECT value FROM c WHERE c.row_key = a.row_key AND qualifier = 'pay_amt') AS pay_amt
 FROM a
 """
+
+
+def action_client_build(spark: SparkSession, base_dir: str, hot_rows: int = 1_000_000) -> DataFrame:
+    """Each action with the client build named in its extras; versions that very many actions name are split."""
+    a = actions(spark, base_dir, ["log_id", "ext"])
+    a = a.select("log_id", F.try_element_at(ext_map(F.col("ext")), F.lit("ver")).alias("version"))
+    builds = read_table(spark, base_dir, "client_builds")
+    joined = join_hot_split(a, builds, "version", F.col("log_id"), "left", hot_rows=hot_rows)
+    return joined.select("log_id", "version", "stage", "built_at", "size_kb", "branch")
+
+
+ACTION_CLIENT_BUILD_SQL = f"""
+WITH i AS (SELECT log_id, n, trim(split_part(x, '=', 1), {WS}) AS k, trim(substr(x, strpos(x, '=') + 1), {WS}) AS v
+           FROM {ACTIONS}, unnest(string_split(ext, '&')) WITH ORDINALITY AS t(x, n) WHERE strpos(x, '=') > 0),
+v AS (SELECT log_id, arg_max(v, n) AS version FROM i WHERE k = 'ver' GROUP BY 1)
+SELECT a.log_id, v.version, stage, built_at, size_kb, branch
+FROM {ACTIONS} a LEFT JOIN v USING (log_id) LEFT JOIN client_builds b ON b.version = v.version
+"""

@@ -15,11 +15,15 @@ from eventide.operators.joins import bounded_broadcast, latest_per_key
 from eventide.operators.quality import column_text_map, violates
 from eventide.operators.periods import anchored_periods
 from eventide.operators.rank import top_n
-from eventide.plans.sqlparts import WS
+from eventide.plans.sqlparts import ACTION_LINE, WS
+from eventide.session import checkpoint_root
+from eventide.sinks.files import line_of, publish_messages
 from eventide.sources.tables import read_table, unique_rows
 
 PERIOD_SECONDS = 180
 ALARM_WINDOW_SECONDS = 600
+#: Start of the keys under which previews are published.
+PREVIEW_TOPIC = "realtimeDataReview_"
 
 
 def feed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -145,6 +149,19 @@ def feed_samples(spark: SparkSession, base_dir: str, limit: int = 100) -> DataFr
     return top.select("feed_key", "period_start", "log_id")
 
 
+def feed_preview_messages(spark: SparkSession, base_dir: str, path: str | None = None, limit: int = 100) -> DataFrame:
+    """Publishes the preview of each feed and period: one message with the sampled records as text lines."""
+    rows = feed_rows(spark, base_dir)
+    columns = read_table(spark, base_dir, "action_log").columns
+    top = top_n(rows, ["feed_key", "period_start"], [F.col("recv_time"), F.col("log_id")], limit)
+    lines = top.select("feed_key", "period_start", F.struct("recv_time", "log_id", line_of(top.select(*columns)).alias("line")).alias("r"))
+    preview = F.array_join(F.transform(F.array_sort(F.collect_list("r")), lambda r: r["line"]), "\n")
+    messages = lines.groupBy("feed_key", "period_start").agg(preview.alias("value"))
+    out = path or checkpoint_root(spark, "previews")
+    publish_messages(messages.select("feed_key", "period_start", F.concat(F.lit(PREVIEW_TOPIC), "feed_key").alias("key"), "value"), out, "parquet")
+    return spark.read.parquet(out).select("feed_key", "period_start", "key", F.col("value").alias("preview"))
+
+
 # Anchored 180 s periods per feed on arrival time, by a recursive walk over each feed's rows.
 FEED_PERIODS_SQL = f"""
 WITH RECURSIVE a AS (SELECT DISTINCT * FROM action_log),
@@ -222,3 +239,8 @@ FEED_SAMPLES_SQL = FEED_PERIODS_SQL + """,
 s AS (SELECT feed_key, period_start, log_id,
              row_number() OVER (PARTITION BY feed_key, period_start ORDER BY recv_time, log_id) AS k FROM p)
 SELECT feed_key, period_start, log_id FROM s WHERE k <= 100"""
+FEED_PREVIEW_MESSAGES_SQL = FEED_PERIODS_SQL + f""",
+s AS (SELECT feed_key, period_start, recv_time, log_id, {ACTION_LINE} AS line,
+             row_number() OVER (PARTITION BY feed_key, period_start ORDER BY recv_time, log_id) AS k FROM p)
+SELECT feed_key, period_start, '{PREVIEW_TOPIC}' || feed_key AS key, string_agg(line, chr(10) ORDER BY recv_time, log_id) AS preview
+FROM s WHERE k <= 100 GROUP BY 1, 2"""

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.columns import local_text, strip_ws
+from eventide.functions.columns import local_day, local_text, strip_ws
 from eventide.operators.joins import match_one_to_one
 from eventide.sources.tables import read_table
 
@@ -171,3 +171,22 @@ def ad_click_invalid_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 AD_CLICK_INVALID_LINES_SQL = AD_VALID_SQL + "SELECT count(*) FILTER (WHERE NOT valid) AS invalid_lines FROM v"
+
+
+def ad_click_blacklist(spark: SparkSession, base_dir: str, limit: int = 100) -> DataFrame:
+    """Accounts that clicked one ad at least ``limit`` times within a local day, and when they reached that number."""
+    clicks = ad_click_parse(spark, base_dir).where("valid")
+    key = ["user_id", "ad_id", "day"]
+    moments = clicks.groupBy("user_id", "ad_id", local_day("click_time").alias("day"), "click_time").agg(F.count("*").alias("n"))
+    so_far = F.sum("n").over(Window.partitionBy(*key).orderBy("click_time"))
+    reached = moments.withColumn("so_far", so_far).groupBy(*key).agg(
+        F.sum("n").alias("clicks"), F.min(F.when(F.col("so_far") >= limit, F.col("click_time"))).alias("flagged_at"))
+    return reached.where(F.col("clicks") >= limit)
+
+
+AD_CLICK_BLACKLIST_SQL = f"""
+WITH c AS (SELECT user_id, ad_id, click_time, CAST((click_time AT TIME ZONE 'UTC') + INTERVAL 8 HOUR AS DATE) AS day
+           FROM ({AD_CLICK_PARSE_SQL}) WHERE valid),
+n AS (SELECT *, row_number() OVER (PARTITION BY user_id, ad_id, day ORDER BY click_time) AS k FROM c)
+SELECT user_id, ad_id, day, count(*) AS clicks, min(click_time) FILTER (k = 100) AS flagged_at FROM n GROUP BY 1, 2, 3 HAVING count(*) >= 100
+"""

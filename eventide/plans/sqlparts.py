@@ -19,3 +19,17 @@ def blank(col: str) -> str:
 def local_day(col: str) -> str:
     """UTC+8 calendar date of a TIMESTAMPTZ column."""
     return f"CAST(({col} AT TIME ZONE 'UTC') + INTERVAL 8 HOUR AS DATE)"
+
+
+# Columns of the action log in order, and those that hold timestamps.
+ACTION_COLUMNS = ["log_id", "event_time", "recv_time", "game_id", "plat_id", "zone_id", "uin", "open_id", "role_id",
+                  "action", "channel", "policy_id", "score", "amount", "client_ip", "device_id", "path", "tags", "ext"]
+TIME_COLUMNS = {"event_time", "recv_time"}
+
+
+def _text(c: str) -> str:
+    return f"CAST(epoch_us({c}) AS VARCHAR)" if c in TIME_COLUMNS else f"CAST({c} AS VARCHAR)"
+
+
+# An action as one text line, times in microseconds and nulls as 'null'.
+ACTION_LINE = " || '|' || ".join(f"coalesce({_text(c)}, 'null')" for c in ACTION_COLUMNS)

@@ -14,10 +14,14 @@ def as_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
+def line_of(df: DataFrame, sep: str = "|", null_text: str = "null") -> Column:
+    """All columns of ``df`` in order as one text, joined with ``sep``; null prints as ``null_text``."""
+    return F.array_join(F.array(*(as_text(F.col(f.name), f.dataType) for f in df.schema.fields)), sep, null_text)
+
+
 def delimited_lines(df: DataFrame, sep: str = "|", null_text: str = "null") -> DataFrame:
     """One line per row: all columns in order, joined with ``sep``; null prints as ``null_text``."""
-    parts = [as_text(F.col(f.name), f.dataType) for f in df.schema.fields]
-    return df.select(F.array_join(F.array(*parts), sep, null_text).alias("line"))
+    return df.select(line_of(df, sep, null_text).alias("line"))
 
 
 def write_lines(lines: DataFrame, path: str) -> None:

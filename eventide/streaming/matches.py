@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.functions.columns import not_blank
+from eventide.functions.columns import norm_action, not_blank
 from eventide.functions.times import parse_multi_layout
 from eventide.operators.joins import asof_latest, interval_join
 
@@ -67,6 +67,29 @@ def read_effective_reports(spark: SparkSession, target_dir: str) -> DataFrame:
     return rows.select("report_id", "game_id", "reported_uin", "report_ts", F.col("penalty_ts").isNotNull().alias("effective"), "penalty_ts")
 
 
+def stream_penalty_evidence(spark: SparkSession, penalties_dir: str, reports_dir: str, penalty_schema: T.StructType,
+                            report_schema: T.StructType, target_dir: str, checkpoint_dir: str, within: int = 2 * DAY) -> None:
+    """Match new penalties with the reports against the same player up to ``within`` seconds before."""
+    penalties = _files(spark, penalties_dir, penalty_schema).where(not_blank("user_id"))
+    raw = _files(spark, reports_dir, report_schema)
+    when = F.unix_seconds(parse_multi_layout(F.col("report_time")))
+    reports = raw.select("game_id", F.col("reported_uin").cast("string").alias("user_id"), when.alias("report_ts"), "report_id", "reporter_uin", "reason_tags")
+    match = F.struct("report_ts", "report_id", "reporter_uin", "reason_tags")
+    _run(facts(penalties, reports, ["game_id", "user_id"], "ts", "report_ts", within, 0, match), target_dir, checkpoint_dir)
+
+
+def read_penalty_evidence(spark: SparkSession, target_dir: str) -> DataFrame:
+    """Every distinct penalty once, with its reports counted and their reasons, lower-cased and in order."""
+    rows = spark.read.parquet(target_dir)
+    penalty = [c for c in rows.columns if c != "match"]
+    columns = ["ts", "game_id", "user_id", "policy_id", "source"]
+    tags = F.transform(F.coalesce("match.reason_tags", F.array().cast("array<string>")), norm_action)
+    counts = rows.groupBy(*penalty).agg(
+        F.count_distinct("match.report_id").alias("reports"), F.count_distinct("match.reporter_uin").alias("reporters"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set(tags)))).alias("reasons"), F.min("match.report_ts").alias("first_report_ts"))
+    return counts.select(*columns, "reports", "reporters", F.filter("reasons", lambda r: r.isNotNull() & (r != "")).alias("reasons"), "first_report_ts")
+
+
 def stream_appeals(spark: SparkSession, complaints_dir: str, penalties_dir: str, complaint_schema: T.StructType,
                    penalty_schema: T.StructType, target_dir: str, checkpoint_dir: str, within: int = DAY) -> None:
     """Match new complaints with the penalties that the same player received up to ``within`` seconds before."""

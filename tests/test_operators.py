@@ -1,9 +1,13 @@
 """Generic operators on small rows built here (including nulls, empty fields and repeated keys)."""
 
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.functions.times import time_convert
 from eventide.functions.udfs import average_udaf, register_udfs
+from eventide.operators import scan
 from eventide.operators.joins import bounded_broadcast, join_hot_split
 from eventide.operators.reshape import filter_predicate, parse_delimited, parse_envelope, redistribute
 from eventide.plans.cells import retain_cells
@@ -26,6 +30,9 @@ def test_parse_envelope(spark):
     df = spark.createDataFrame([("ver=1& os = ios |a, b ,c",)], "line string")
     r = parse_envelope(df, "line").collect()[0]
     assert r.header == {"ver": "1", "os": "ios"} and r.fields == ["a", "b", "c"]
+    lines = spark.createDataFrame([("a=1|2&b=3|1 , 2",), ("1,2",), ("|",), (None,)], "line string")
+    assert [(r.header, r.fields) for r in parse_envelope(lines, "line").collect()] == [
+        ({"a": "1|2", "b": "3"}, ["1", "2"]), ({}, ["1", "2"]), ({}, [""]), (None, None)]
 
 
 def test_redistribute_keeps_rows_and_groups_keys(spark):
@@ -109,3 +116,22 @@ def test_vip_tag_rule(spark, tmp_path):
     df.write.parquet(str(tmp_path / "action_log.parquet"))
     got = sorted(r.log_id for r in vip_actions(spark, str(tmp_path)).collect())
     assert got == [3, 4, 5, 6]
+
+
+@pytest.mark.parametrize("ascending", [False, True])
+def test_a_board_cut_into_slices_has_the_same_changes(spark, monkeypatch, ascending):
+    monkeypatch.setattr(scan, "REPLAYED", 7)
+    rnd = random.Random(3)
+    rows = [(i, rnd.choice(["a", None]), i // 2, rnd.randrange(40 + i // 20)) for i in range(900)]
+    df = spark.createDataFrame(rows, "n long, k string, t long, s long")
+    expected, boards = [], {}
+    for n, k, _, s in rows:
+        board = boards.setdefault(k, [])
+        place = next((i for i, (_, other) in enumerate(board) if (s <= other if ascending else s >= other)), len(board))
+        board.insert(place, (n, s))
+        del board[3:]
+        expected += [(n, k, i + 1, x, m) for i, (m, x) in enumerate(board) if i >= place]
+    for width in (None, 1, 10, 200):
+        part = None if width is None else F.floor(F.col("t") / width)
+        found = scan.board_changes(df, ["k"], ["t", "n"], "s", 3, ["n"], ascending, part).collect()
+        assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)

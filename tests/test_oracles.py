@@ -6,13 +6,13 @@ import os
 
 import pytest
 
-from eventide.plans import (actions, aggregates, boards, cells, clicks, joins, load, penalties, profiles, quality,
-                            reports, running, shop, storage, trailing, windows)
+from eventide.plans import (actions, aggregates, boards, cells, clicks, joins, load, penalties, players, profiles,
+                            quality, reports, running, shop, storage, trailing, windows)
 from tests.conftest import data_root
 from tests.oracle import assert_same, duck_connect
 
-MODULES = [actions, aggregates, boards, cells, clicks, joins, load, penalties, profiles, quality, reports, running, shop,
-           storage, trailing, windows]
+MODULES = [actions, aggregates, boards, cells, clicks, joins, load, penalties, players, profiles, quality, reports,
+           running, shop, storage, trailing, windows]
 
 
 def _cases():
