@@ -15,8 +15,9 @@ from eventide.llm.texts import ALPHANUMERIC, Sieve, batch_rows, hashes, map_text
 
 #: Word positions that a seed reads (1) and ignores (0), for passages of one to seven words: the number of words says which.
 SHORT = ("1", "11", "111", "1111", "1111", "11011", "11011")
-#: The same for all longer ones. Every overlap that counts, however its changed words lie, holds one of these.
-LONG = ("11101011", "1111011", "110110011", "11010001011")
+#: The same for all longer ones. Every overlap that counts, however its changed words lie, holds one of these: they were
+#: chosen by going through all such overlaps.
+LONG = ("11101001", "1100111", "11010000011")
 MASKS = SHORT + LONG
 #: An overlap counts if so many words agree, or this share of a shorter passage.
 MIN_WORDS, MIN_SHARE = 10, 0.8

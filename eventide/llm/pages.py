@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventide.llm.texts import hashes, map_texts, saved, table
 
 #: Elements whose text never belongs to an article.
-ASIDE = frozenset("head title style script noscript template nav aside footer form button select textarea menu dialog iframe object svg canvas".split())
+ASIDE = frozenset("head title style script noscript template nav aside footer button select textarea menu dialog iframe object svg canvas".split())
 #: Elements that do not end a block of text.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -81,7 +81,7 @@ class Blocks(HTMLParser):
         if element is not None:
             if tag in ASIDE or tag == "header" and element.place == OPEN:
                 element = None
-            elif (found := marks(attrs) if attrs and tag != "body" else set()) or tag in ("article", "main"):
+            elif (found := {tag} if tag == "form" else marks(attrs) if attrs and tag != "body" else set()) or tag in ("article", "main"):
                 element = Element(tag, element, found)
                 if not element.reply:
                     self.deepest = max(self.deepest, element.place)
@@ -106,7 +106,7 @@ class Blocks(HTMLParser):
 def blocks(html: str) -> tuple[bool, list[str]]:
     """Whether the markup names the article or main part, and its blocks; else all blocks that may belong to one.
 
-    Marked elements go, but not those that are or hold a <main> or the part with the most text. Where that leaves
+    Marked elements and forms go, but not those that are or hold a <main> or the part with the most text. Where that leaves
     nothing, the marks are those of the layout: all text of the part (the page, if there is none) stays but for comments.
     """
     parser = Blocks()

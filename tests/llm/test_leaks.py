@@ -1,6 +1,9 @@
 """Planted benchmark passages: exact, changed, partial and re-cased ones are found, others are left alone."""
 
 import random
+from itertools import combinations
+
+import numpy as np
 
 from eventide.llm import leaks
 
@@ -55,3 +58,17 @@ def test_finds_short_changed_and_unspaced_passages(spark):
     accepted = {(d, i) for d, doc in split[0].items() for i, item in split[1].items() if any(leaks.overlap(doc, item, s) for s in range(1 - len(item), len(doc)))}
     found = leaks.find_leaks(*(spark.createDataFrame(list(x.items()), f"{name}_id long, text string") for x, name in ((docs, "doc"), (items, "item"))))
     assert expected <= accepted == {(r.doc_id, r.item_id) for r in found.collect()}
+
+
+def test_every_accepted_overlap_with_up_to_four_changes_holds_a_seed():
+    """All ways to change words of passages of 8 to 20 words."""
+    for n in range(8, 21):
+        item = np.arange(1, n + 1, dtype=np.uint64)
+        masks = [np.flatnonzero([c == "1" for c in leaks.MASKS[m]]) for m in leaks.masks(n)]
+        for changes in range(5):
+            for places in combinations(range(n), changes):
+                same = np.ones(n, bool)
+                same[list(places)] = False
+                if any(same[i + m].all() for m in masks for i in range(n - m[-1])):
+                    continue
+                assert leaks.overlap(np.where(same, item, 0), item, 0) is None, (n, places)

@@ -31,6 +31,9 @@ def test_marks_on_the_layout_do_not_cost_the_article(spark):
         f"<div>{body}</div><section class='related'>{teaser}</section>": body,
         f"<article><div class='sidebar-right'>{body}</div></article>{comment}": body,
         f"<div class='sidebar-right'><p>{body}</p></div>{comment}": body,
+        f"<form><nav>menu</nav><article>{body}<form>your address <button>go</button></form></article></form>": body,
+        f"<form><div>{body}</div></form>": body,
+        f"<div>{body}</div><form>search this site</form>": body,
     }
     rows = [(i, f"http://d{i}.example/", h) for i, h in enumerate(cases)]
     found = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}

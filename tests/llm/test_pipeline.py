@@ -46,3 +46,16 @@ def test_repeated_ids_keep_each_text_once(spark, tmp_path):
     spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     clean = corpus_pipeline.drop_leaks(spark, kept, str(tmp_path))
     assert sorted(map(str, map(tuple, clean.collect()))) == sorted(str(r) for r in expected if r != rows[8])
+
+
+def test_short_benchmark_items_delete_nothing(spark, tmp_path):
+    long = "which of these two rivers reaches the northern sea first and why"
+    spark.createDataFrame([(0, "Paris"), (1, "one of the two"), (2, long)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(0, "We went to Paris"), (1, "one of the two"), (2, f"so: {long}?")], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_leaks(spark, docs, str(tmp_path)).orderBy("doc_id").collect()] == [0, 1]
+
+
+def test_empty_tables(spark, tmp_path):
+    for name, schema in (("documents", "doc_id long, text string, n_chars long"), ("labels", "doc_id long, quality int"), ("benchmark", "item_id long, text string")):
+        spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
