@@ -12,6 +12,10 @@ from eventide.llm import bpe, duplicates, leaks, quality, secrets
 from eventide.llm.texts import saved, table, without
 
 
+#: Agreeing words from which a benchmark passage costs a document its place.
+LEAK_WORDS = 8
+
+
 def text_id() -> Column:
     """A number for a doc_id together with its text: different texts never share one."""
     return F.xxhash64("doc_id", "text")
@@ -52,8 +56,12 @@ def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark passage; other texts under the same doc_id stay."""
-    return without(docs, leaks.find_leaks(by_text(docs), table(spark, sf_dir, "benchmark")), text_id())
+    """Drop documents that share at least LEAK_WORDS words with a benchmark passage; other texts under the same doc_id stay.
+
+    Shorter items are found as well, but a word or a common phrase of theirs is no reason to lose a document.
+    """
+    found = leaks.find_leaks(by_text(docs), table(spark, sf_dir, "benchmark"))
+    return without(docs, found.where(F.col("agreeing") >= LEAK_WORDS), text_id())
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
