@@ -16,7 +16,7 @@ PYTHON_JOBS = {"feed_samples", "dq_not_null_check", "dq_range_check", "dq_length
                "dq_constant_check", "dq_alarms", "anchored_action_content", "throttle_anchored_last"}
 # Unpartitioned windows allowed: over a limited result or over per-slice totals (one row per time slice).
 GLOBAL_WINDOW_JOBS = {"top_spenders", "late_data_routing", "late_window_action_counts", "dropped_late_actions"}
-PYTHON_OPS = ("MapInPandas", "FlatMapGroupsInPandas", "ArrowEvalPython", "BatchEvalPython", "PythonUDTF")
+PYTHON_OPS = ("MapInArrow", "MapInPandas", "FlatMapGroupsInPandas", "ArrowEvalPython", "BatchEvalPython", "PythonUDTF")
 
 
 def unpartitioned_windows(plan: str) -> int:
