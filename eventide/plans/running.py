@@ -274,7 +274,8 @@ def running_tag_union(spark: SparkSession, base_dir: str) -> DataFrame:
     a = a.withColumn("_toks", F.coalesce(toks, F.array().cast("array<string>")))
     w = Window.partitionBy("game_id", "uin", "day").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding,
                                                                                Window.currentRow)
-    union = F.array_sort(F.array_distinct(F.flatten(F.collect_list("_toks").over(w))))
+    # a player repeats few tag lists, so the set of lists stays small however many rows there are
+    union = F.array_sort(F.array_distinct(F.flatten(F.collect_set("_toks").over(w))))
     return a.select("log_id", "game_id", "uin", "day", F.array_join(union, ",").alias("tag_set"),
                     F.size(union).cast("long").alias("tag_cnt"))
 
