@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.rank import top_n
+from eventide.operators.related import related_items
+from eventide.session import ensure_checkpoint_dir
 from eventide.sources.messages import decode_json_messages
 from eventide.sources.tables import read_table
 
@@ -115,3 +117,24 @@ c AS (SELECT product_id, user_id, min(event_time) AS t FROM e JOIN b USING (prod
 SELECT a.product_id, count(*) AS clicked, count(b.t) AS carted, count(c.t) AS bought
 FROM a LEFT JOIN b USING (product_id, user_id) LEFT JOIN c USING (product_id, user_id) GROUP BY 1
 """
+
+
+def related_products(spark: SparkSession, base_dir: str, busy: int = 1000) -> DataFrame:
+    """For each product, the five others that share most of its clicking users ("users also looked at")."""
+    clicks = click_message_decode(spark, base_dir).where("event_type = 'click' and user_id is not null and product_id is not null")
+    ensure_checkpoint_dir(spark)
+    uses = clicks.select(F.col("user_id").alias("user"), F.col("product_id").alias("item")).distinct().checkpoint()
+    found = related_items(uses, 5, busy)
+    return found.select(F.col("item").alias("product_id"), "rank", F.col("related").alias("related_id"), "users", "share")
+
+
+RELATED_PRODUCTS_SQL = f"""
+WITH c AS (SELECT DISTINCT user_id, product_id FROM ({CLICK_MESSAGE_DECODE_SQL})
+           WHERE event_type = 'click' AND user_id IS NOT NULL AND product_id IS NOT NULL),
+s AS (SELECT product_id, count(*) AS n FROM c GROUP BY 1),
+p AS (SELECT a.product_id, b.product_id AS related_id, count(*) AS users FROM c a JOIN c b USING (user_id)
+      WHERE a.product_id <> b.product_id GROUP BY 1, 2),
+r AS (SELECT p.*, users / (s.n + t.n - users) AS share FROM p JOIN s USING (product_id) JOIN s t ON t.product_id = related_id),
+k AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY share DESC, users DESC, related_id) AS rank FROM r)
+SELECT product_id, CAST(rank AS INTEGER) AS rank, related_id, users, share FROM k WHERE rank <= 5
+"""

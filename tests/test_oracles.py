@@ -51,3 +51,9 @@ def test_reported_profile_with_hot_players_salted(spark, scale):
     base, con = scale
     df = joins.report_reported_profile(spark, base, hot_rows=3)
     assert_same(df, con, joins.REPORT_REPORTED_PROFILE_SQL)
+
+
+@pytest.mark.parametrize("busy", [1, 3, 12])
+def test_related_products_with_busy_users_by_class(spark, scale, busy):
+    base, con = scale
+    assert_same(clicks.related_products(spark, base, busy=busy), con, clicks.RELATED_PRODUCTS_SQL)

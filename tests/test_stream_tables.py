@@ -4,6 +4,7 @@ import datetime as dt
 
 from eventide.streaming.matches import appeal_cases, read_effective_reports, stream_appeals, stream_effective_reports
 from eventide.streaming.rules import read_feed_rules, stream_feed_rules
+from eventide.streaming.takeovers import read_takeover_alerts, stream_account_facts
 from eventide.streaming.totals import stream_daily_kpis
 
 NOON = dt.datetime(2024, 3, 1, 4)                                # 12:00 local time
@@ -67,3 +68,22 @@ def test_rules_apply_in_the_order_of_their_times_not_of_their_reading(spark, tmp
         found = read_feed_rules(spark, str(tmp_path / "out")).collect()
         assert len(found) == len(expected) and {r.log_id: r.data_id for r in found} == expected
     assert {r.owner for r in found} == {"y", "w", "z", None}
+
+
+def test_late_rows_add_change_and_take_back_takeover_alerts(spark, tmp_path):
+    schema = "log_id long, uin long, action string, client_ip string, event_time timestamp, amount long"
+
+    def at(log_id, minute, action, ip, amount=None):
+        return log_id, 7, action, ip, NOON + dt.timedelta(minutes=minute), amount
+
+    steps = [
+        ([at(10, 0, " Login", "a", 3), at(11, 60, "buy", "null", 5), at(12, 61, "buy", "a", 7), at(13, 2, "login", "null")], {}),
+        ([at(1, -1, "chat", None), at(11, 60, "buy", "null", 5)], {10: (1, 5)}),         # the account was known before
+        ([at(9, 0, "buy", "b", 1), at(14, 0, "buy", "b", 2), at(15, 30, "login", "c")], {10: (2, 7), 15: (2, 12)}),
+        ([at(2, -5, "chat", "a"), (3, None, "login", "a", NOON, 9)], {15: (2, 12)}),     # the address was known before
+    ]
+    for rows, expected in steps:
+        write(spark, rows, schema, tmp_path / "in")
+        stream_account_facts(spark, str(tmp_path / "in"), schema, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+        found = {r.log_id: (r.purchases, r.amount_sum) for r in read_takeover_alerts(spark, str(tmp_path / "out")).collect()}
+        assert found == expected
