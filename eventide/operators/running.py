@@ -14,9 +14,8 @@ given:
    back on (key, slice).
 
 Sums, counts, maxima and ``max_by`` (as a maximum of a struct) combine this way.
-The second level costs one more read of the shuffled rows, so jobs use it for
-keys that span a day or more; keys already bounded to an hour or less (window
-keys) run as a single window pass.
+The second level costs one more read of the shuffled rows, so jobs leave it out
+only where a key can't grow large.
 Distinct counts become sums of first-seen flags. The join back is an equi-join
 on non-null surrogate keys, so the big side keeps the partitioning produced by
 its own window and only the totals table moves.
@@ -121,6 +120,23 @@ def first_seen(df: DataFrame, keys: Sequence[str], value: Column, order: Sequenc
     return df.withColumn(flag, value.isNotNull() & (F.rank().over(w) == 1))
 
 
+def running_union(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], values: str, out: str,
+                  slice_by: Column) -> DataFrame:
+    """Append the sorted union of the arrays ``values`` over ``W`` as ``out``, in two levels like ``running``.
+
+    A row holds no more than its own result: equal arrays are kept once, and earlier slices come as one set.
+    """
+    d, sk = null_free(df.withColumn("_slice", slice_by), keys)
+    part = [*sk, "_slice"]
+    w = Window.partitionBy(*part).orderBy(*[col(o) for o in order]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seen = d.select(*part, F.explode(values).alias("_v")).groupBy(*sk, "_v").agg(F.min("_slice").alias("_slice"))
+    fresh = d.select(*part).distinct().join(seen.groupBy(*part).agg(F.collect_list("_v").alias("_new")), part, "left")
+    before = Window.partitionBy(*sk).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = fresh.select(*part, F.flatten(F.collect_list("_new").over(before)).alias("_old"))
+    both = d.withColumn("_own", F.flatten(F.collect_set(values).over(w))).join(earlier, part)
+    return both.withColumn(out, F.array_sort(F.array_union("_own", "_old"))).drop(*part, "_own", "_old")
+
+
 def minute_slice(ts: str | Column, minutes: int = 1) -> Column:
     """Slice number of a timestamp: whole ``minutes`` since the epoch (monotone in time)."""
     return F.coalesce(F.floor(F.unix_seconds(col(ts)) / F.lit(60 * minutes)), F.lit(0).cast("long"))

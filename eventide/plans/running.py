@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.columns import blank_to_null, local_day, norm_action, not_blank
-from eventide.operators.running import first_seen, minute_slice, running
+from eventide.operators.running import first_seen, minute_slice, running, running_union
 from eventide.plans.aggregates import BATTLE_ROWS_SQL, battles
 from eventide.plans.sqlparts import ACTIONS, blank, local_day as sql_local_day
 from eventide.sources.tables import actions
@@ -272,12 +272,9 @@ def running_tag_union(spark: SparkSession, base_dir: str) -> DataFrame:
     a = a.withColumn("day", local_day("event_time"))
     toks = F.filter(F.transform(F.split("tags", ",", -1), lambda t: strip_ws(t)), lambda t: t != "")
     a = a.withColumn("_toks", F.coalesce(toks, F.array().cast("array<string>")))
-    w = Window.partitionBy("game_id", "uin", "day").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding,
-                                                                               Window.currentRow)
-    # a player repeats few tag lists, so the set of lists stays small however many rows there are
-    union = F.array_sort(F.array_distinct(F.flatten(F.collect_set("_toks").over(w))))
-    return a.select("log_id", "game_id", "uin", "day", F.array_join(union, ",").alias("tag_set"),
-                    F.size(union).cast("long").alias("tag_cnt"))
+    a = running_union(a, ["game_id", "uin", "day"], ORDER, "_toks", "_tags", slice_by=minute_slice("event_time", 10))
+    return a.select("log_id", "game_id", "uin", "day", F.array_join("_tags", ",").alias("tag_set"),
+                    F.size("_tags").cast("long").alias("tag_cnt"))
 
 
 RUNNING_TAG_UNION_SQL = f"""

@@ -15,7 +15,7 @@ from eventide.sources.tables import actions
 def trailing_count_1h(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each action with the number of its game's actions in the trailing hour (itself included)."""
     a = actions(spark, base_dir, ["log_id", "game_id", "event_time"])
-    return trailing_count(a, ["game_id"], "event_time", "log_id", 3600, "cnt").select("log_id", "game_id", "cnt")
+    return trailing_count(a, ["game_id"], "event_time", "log_id", 3600, "cnt", slice_seconds=60).select("log_id", "game_id", "cnt")
 
 
 TRAILING_COUNT_1H_SQL = f"""
@@ -30,7 +30,7 @@ def trailing_distinct_ips(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each action of a known player with the distinct IPs the player used in the trailing day."""
     a = actions(spark, base_dir, ["log_id", "uin", "event_time", "client_ip"]).where(F.col("uin").isNotNull())
     out = trailing_distinct(a, ["uin"], blank_to_null("client_ip"), "event_time", "log_id", 86400, "ip_cnt",
-                            slice_seconds=86400)
+                            slice_seconds=3600)
     return out.select("log_id", "uin", "ip_cnt")
 
 

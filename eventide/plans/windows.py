@@ -117,7 +117,8 @@ def window_running_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     a = a.withColumn("window_start", bucket_start("event_time", 600))
     a = first_seen(a, ["game_id", "window_start"], F.col("uin"), ORDER, "_f")
     out = running(a, ["game_id", "window_start"], ORDER, {
-        "row_cnt": ("count", F.lit(1)), "user_cnt": ("sum", F.col("_f").cast("long"))}, drop_copies=True)
+        "row_cnt": ("count", F.lit(1)), "user_cnt": ("sum", F.col("_f").cast("long"))}, slice_by=minute_slice("event_time"),
+        drop_copies=True)
     return out.select("log_id", "game_id", "window_start", "row_cnt", "user_cnt")
 
 
@@ -140,8 +141,8 @@ def window_hop_running_distinct(spark: SparkSession, base_dir: str) -> DataFrame
     a = actions(spark, base_dir, ["log_id", "game_id", "event_time", "uin"])
     a = a.withColumn("window_start", F.window("event_time", "1 hour", "10 minutes").start)
     a = first_seen(a, ["game_id", "window_start"], F.col("uin"), ORDER, "_f")
-    # the key is bounded to one hour of data, so one window pass is enough (no time slices)
-    out = running(a, ["game_id", "window_start"], ORDER, {"user_cnt": ("sum", F.col("_f").cast("long"))})
+    out = running(a, ["game_id", "window_start"], ORDER, {"user_cnt": ("sum", F.col("_f").cast("long"))},
+                  slice_by=minute_slice("event_time"))
     return out.select("log_id", "game_id", "window_start", "user_cnt")
 
 
@@ -248,13 +249,20 @@ FROM n GROUP BY 1, 2, 3
 def player_sessions(spark: SparkSession, base_dir: str, gap_s: int = 1800) -> DataFrame:
     """Activity sessions per player that restart after ``gap_s`` idle seconds.
 
-    Spark's session windows merge events exactly one gap apart, so the gap is a microsecond shorter.
+    Two actions in the same stretch of ``gap_s`` seconds always share a session. So a player's actions are first summed
+    up per stretch, which splits a busy player over tasks, and only stretches are put in order.
     """
     a = actions(spark, base_dir, ["log_id", "uin", "event_time", "amount"]).where(F.col("uin").isNotNull())
-    g = a.groupBy("uin", F.session_window("event_time", f"{gap_s * 1_000_000 - 1} microseconds")).agg(
+    stretches = a.groupBy("uin", bucket_start("event_time", gap_s).alias("stretch")).agg(
         F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"),
         F.count(F.lit(1)).alias("events"), F.coalesce(F.sum("amount"), F.lit(0).cast("long")).alias("amount_sum"))
-    return g.select("uin", "first_time", "last_time", "events", "amount_sum")
+    in_order = Window.partitionBy("uin").orderBy("stretch")
+    idle = F.unix_micros("first_time") - F.unix_micros(F.lag("last_time").over(in_order))
+    stretches = stretches.withColumn("starts", F.when(idle < gap_s * 1_000_000, 0).otherwise(1))
+    sessions = stretches.withColumn("session", F.sum("starts").over(in_order)).groupBy("uin", "session").agg(
+        F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"),
+        F.sum("events").alias("events"), F.sum("amount_sum").alias("amount_sum"))
+    return sessions.drop("session")
 
 
 PLAYER_SESSIONS_SQL = f"""
