@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from eventide.sinks.jdbc import append_jdbc_once, read_jdbc
 from eventide.sources.messages import decode_csv_messages
 from eventide.streaming.jobs import archive_clicks, ingest_unique, read_archive
-from eventide.streaming.reconcile import read_pairs, run_reconcile
+from eventide.streaming.reconcile import match_streams, read_pairs, run_reconcile
 from eventide.streaming.running import read_policy_running_counts, stream_policy_running_counts
 
 EPOCH = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
@@ -92,6 +92,22 @@ def test_receipts_match_in_any_order(spark, tmp_path):
     assert got == [(1, 10, 20, None), (2, 90_000, 95_000, "card")]
 
 
+def test_receipts_are_matched_without_a_python_call_per_transaction(spark):
+    def stream(*columns):
+        return spark.readStream.format("rate").load().selectExpr(*columns)
+
+    pairs = match_streams(stream("string(value) AS tx_id", "value AS order_id", "value AS ts"),
+                          stream("string(value) AS tx_id", "'card' AS pay_channel", "value AS ts"))
+    assert "Pandas" not in pairs._jdf.queryExecution().analyzed().toString()
+
+
+def test_payments_and_receipts_at_one_time_keep_their_order(spark):
+    paid = spark.createDataFrame([("t", 3, 5), ("t", 1, 5), ("t", 2, 5), ("t", 2, 5), ("", 1, 1)], "tx_id string, order_id long, ts long")
+    received = spark.createDataFrame([("t", "b", 7), ("t", None, 7), ("t", "B", 7), ("", "a", 1)], "tx_id string, pay_channel string, ts long")
+    got = match_streams(paid, received).orderBy("n").select("order_id", "pay_channel", "version").collect()
+    assert [tuple(r) for r in got] == [(1, None, 7), (2, "B", 7), (2, "b", 7)]
+
+
 def test_database_batches_are_known_by_stream(spark, tmp_path):
     url = f"jdbc:derby:{tmp_path / 'db'};create=true"
     rows = spark.createDataFrame([(1, "a"), (2, None)], "n long, s string")
