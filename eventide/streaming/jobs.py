@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from eventide.functions.columns import local_text
 from eventide.plans.clicks import CLICK_SCHEMA
+from eventide.sinks.keyed import stream_id
 from eventide.sources.messages import decode_json_messages
 
 
@@ -31,19 +32,44 @@ def ingest_unique(spark: SparkSession, source_dir: str, schema: T.StructType, ke
                   checkpoint_dir: str, max_files_per_trigger: int = 1, horizon: tuple[str, str] | None = None) -> None:
     """Stream new files of ``source_dir`` into ``target_dir``, dropping rows whose key was already seen.
 
-    Without ``horizon`` the seen keys are kept in the state store for good, so a
-    copy is dropped however late it comes. ``horizon=(time_col, delay)`` bounds
-    the state: keys are forgotten once the watermark on ``time_col`` passes, for
-    feeds whose copies are known to arrive within ``delay``.
+    Without ``horizon`` the keys of every batch are kept in the checkpoint for good, so a copy is dropped however late
+    it comes. They stay on disk and a join finds them, so memory doesn't grow with their number; each batch reads all of
+    them, so a few large batches cost less than many small ones. ``horizon=(time_col, delay)`` bounds the state instead:
+    keys are forgotten once the watermark on ``time_col`` passes, for feeds whose copies are known to arrive within
+    ``delay``.
     """
     s = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
     if horizon is not None:
-        s = s.withWatermark(horizon[0], horizon[1]).dropDuplicatesWithinWatermark(key)
+        unique = s.withWatermark(horizon[0], horizon[1]).dropDuplicatesWithinWatermark(key)
+        w = unique.writeStream.format("parquet").option("path", target_dir)
     else:
-        s = s.dropDuplicates(key)
-    q = (s.writeStream.format("parquet").option("path", target_dir).option("checkpointLocation", checkpoint_dir)
-         .outputMode("append").trigger(availableNow=True).start())
-    _run(q)
+        w = s.writeStream.foreachBatch(lambda df, n: _append_unseen(spark, df, n, key, target_dir, checkpoint_dir))
+    _run(w.option("checkpointLocation", checkpoint_dir).outputMode("append").trigger(availableNow=True).start())
+
+
+def _append_unseen(spark: SparkSession, batch: DataFrame, number: int, key: list[str], target_dir: str, checkpoint_dir: str) -> None:
+    """Write one row for each key that no earlier batch had. A replayed batch replaces its own rows and keys.
+
+    The keys alone show which of them are repeated. All other rows are written as they come, without a shuffle.
+    """
+    seen_dir = os.path.join(checkpoint_dir, "seen")
+    own = os.path.join(target_dir, f"stream={stream_id(spark, checkpoint_dir)}", f"batch={number}")
+    whole = F.struct(*key).alias("_key")                       # unlike a bare column, it also matches on nulls
+    rows = batch.select("*", whole)
+    keys = rows.select("_key", F.lit(False).alias("seen"))
+    if number:
+        seen = spark.read.schema(batch.select(*key).schema).parquet(*(os.path.join(seen_dir, f"batch={n}") for n in range(number)))
+        keys = keys.unionByName(seen.select(whole, F.lit(True).alias("seen")))
+    repeated = keys.groupBy("_key").agg(F.count(F.lit(1)).alias("n"), F.max("seen").alias("seen")).where("n > 1").persist()
+    try:
+        repeated.count()                                       # once their size is known, few keys are joined by broadcast
+        once = rows.join(repeated, "_key", "left_anti")
+        copies = rows.join(repeated.where("not seen"), "_key", "left_semi").dropDuplicates(["_key"])
+        once.unionByName(copies).drop("_key").write.mode("overwrite").parquet(own)
+    finally:
+        repeated.unpersist()
+    written = spark.read.schema(batch.schema).parquet(own)
+    written.select(*key).write.mode("overwrite").parquet(os.path.join(seen_dir, f"batch={number}"))
 
 
 def decoded_clicks(messages: DataFrame) -> DataFrame:
@@ -103,7 +129,6 @@ def append_stream_to_jdbc(spark: SparkSession, source_dir: str, schema: T.Struct
                           checkpoint_dir: str, max_files_per_trigger: int = 1) -> None:
     """Append each micro-batch of new rows to a database table, skipping batches of this stream recorded there."""
     from eventide.sinks.jdbc import append_jdbc_once
-    from eventide.sinks.keyed import stream_id
     s = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
     q = (s.writeStream.foreachBatch(lambda df, n: append_jdbc_once(df, stream_id(spark, checkpoint_dir), n, url, table))
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())

@@ -33,6 +33,18 @@ def test_ingest_drops_copies_across_batches_and_restart(spark, tmp_path):
     assert got == list(range(10))
 
 
+def test_ingest_keeps_seen_keys_on_disk_and_replays_a_batch(spark, tmp_path):
+    src, out, ckpt = tmp_path / "src", tmp_path / "out", tmp_path / "ckpt"
+    for ids in ([1, 2, 2, None], [2, 3, None, None], [3, 4, 4]):
+        _write(spark, [(i, EPOCH, "login") for i in ids], SCHEMA, str(src))
+        ingest_unique(spark, str(src), SCHEMA, ["log_id"], str(out), str(ckpt))
+    for name in ("2", ".2.crc"):                               # as if the job had ended before it could note the last batch
+        (ckpt / "commits" / name).unlink()
+    ingest_unique(spark, str(src), SCHEMA, ["log_id"], str(out), str(ckpt))
+    assert sorted(r.log_id or 0 for r in spark.read.parquet(str(out)).collect()) == [0, 1, 2, 3, 4]
+    assert not (ckpt / "state").exists()                       # no state store, which would hold every key in memory
+
+
 def test_archive_partitions_by_local_minute_in_orc(spark, tmp_path):
     src, out, ckpt = (str(tmp_path / n) for n in ("src", "out", "ckpt"))
     schema = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
